@@ -1,0 +1,4 @@
+"""DuckDB SQL stating what the close queries return, used to check the Spark jobs."""
+
+def oracle_queries() -> dict[str, str]:
+    return {}
