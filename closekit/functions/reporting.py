@@ -38,9 +38,19 @@ def ratio_pct(numerator: Column | str, denominator: Column | str) -> Column:
 
 
 def report_round(c: Column | str, unit: int = config.MILLION, digits: int = 0) -> Column:
-    """Half-to-even rounding after dividing by unit; money to whole millions, percentages to one decimal."""
+    """Half-to-even rounding to digits decimals of unit: money to whole millions, percentages to one decimal.
+
+    For a power-of-ten unit the value is rounded at that unit first (bround with a
+    negative scale is exact on decimals) and only then divided, so a value just
+    below a half never becomes a tie through the division's own rounding.
+    """
     c = _col(c)
-    return F.bround(c / F.lit(unit) if unit != 1 else c, digits)
+    if unit == 1:
+        return F.bround(c, digits)
+    scale = len(str(unit)) - 1
+    if unit != 10 ** scale:
+        return F.bround(c / F.lit(unit), digits)
+    return F.bround(c, digits - scale) / F.lit(unit)
 
 
 def millions(c: Column | str) -> Column:
@@ -66,7 +76,7 @@ def format_figure(c: Column | str, signed: bool = False, pct: bool = False) -> C
         body = F.format_string("%.1f", F.abs(rounded))
         suffix = F.lit("%")
     else:
-        rounded = F.bround(c / F.lit(config.MILLION), 0)
+        rounded = report_round(c, config.MILLION, 0)
         body = F.format_number(F.abs(rounded).cast("decimal(38,0)"), 0)
         suffix = F.lit("")
     negative = c < 0

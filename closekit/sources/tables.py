@@ -28,6 +28,15 @@ def table_path(root: str, name: str) -> str:
     return os.path.join(root, f"{name}.parquet")
 
 
+def stream_glob(path: str) -> str:
+    """A glob matching exactly path, so a streaming file source accepts a single-file table too.
+
+    The file source lists a directory or expands a glob; a one-character class on
+    the last character turns a plain path into a glob without widening it.
+    """
+    return path[:-1] + "[" + path[-1] + "]"
+
+
 def read_table(spark: SparkSession, root: str, name: str, schema: T.StructType | None = None) -> DataFrame:
     """Scan one input table with its declared schema, so a value that does not fit its type fails the read."""
     schema = schema or _DECLARED.get(name)

@@ -1,3 +1,95 @@
-"""placeholder"""
-def incremental_ledger_ingest(spark, root):
-    raise NotImplementedError
+"""Continuous ledger ingest: copies removed against everything loaded before, fact kept current.
+
+Ledger extract files are read as a stream.  Lines are grouped by the copy key
+(every raw text column) in a stateful operator whose state remembers the line
+already loaded for that key, without a time limit, because a re-sent copy can
+arrive months later.  The first batch that sees a key emits its lowest line_id;
+later copies emit nothing.  Extracts are read in extracted_at order and a copy
+is always extracted after its original, so the kept line is the lowest line_id.
+
+The surviving lines are cleaned and mapped exactly like the batch load and
+appended to the fact through Spark's file sink, partitioned by period.  The sink
+commits each micro-batch in its metadata log and the checkpoint holds offsets
+and state, so a stop and restart at any point neither loses nor repeats a row.
+"""
+
+from __future__ import annotations
+
+import os
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from closekit import schemas
+from closekit.operators.ledger import DEDUP_KEY, clean_ledger
+from closekit.operators.mapping import actual_fact_rows, chart_lookup
+from closekit.plans.workspace import job_folder
+from closekit.sources.tables import null_token_ledger, read_table, stream_glob, table_path
+
+FACT_ROWS = T.StructType([
+    T.StructField("line_id", T.LongType()),
+    T.StructField("period", T.StringType()),
+    T.StructField("cost_center", T.StringType()),
+    T.StructField("account", T.StringType()),
+    T.StructField("pnl_group", T.StringType()),
+    T.StructField("amount", schemas.AMOUNT),
+    T.StructField("scenario", T.StringType()),
+])
+
+_STATE = T.StructType([T.StructField("line_id", T.LongType())])
+
+
+def first_copies(raw_stream: DataFrame) -> DataFrame:
+    """Streaming copy removal over the whole stream; null tokens are nulled before comparing.
+
+    The state function is defined here so it is shipped to the Python workers by
+    value; it needs only pandas there.
+    """
+
+    def keep_first_copy(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        # Emit the lowest line_id of a copy key the first time the key is seen; later copies emit nothing.
+        lines = pd.concat(list(batches), ignore_index=True)
+        if state.exists or lines.empty:
+            return
+        first = lines.loc[[lines["line_id"].idxmin()]]
+        state.update((int(first["line_id"].iloc[0]),))
+        yield first
+
+    return null_token_ledger(raw_stream).groupBy(*DEDUP_KEY).applyInPandasWithState(
+        keep_first_copy, schemas.GL_LINES, _STATE, "append", GroupStateTimeout.NoTimeout)
+
+
+def start_ingest(spark: SparkSession, source: str, coa: DataFrame, fact_path: str, checkpoint: str,
+                 files_per_trigger: int | None = None, available_now: bool = True):
+    """Start the ingest query from ledger extract files under source into fact_path; returns the query."""
+    reader = spark.readStream.schema(schemas.GL_LINES)
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    lines = first_copies(reader.parquet(source))
+    fact = actual_fact_rows(clean_ledger(lines, strict=True), chart_lookup(coa))
+    writer = (fact.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
+              .partitionBy("period"))
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start(fact_path)
+
+
+def read_ingested(spark: SparkSession, fact_path: str) -> DataFrame:
+    """The Actual fact rows committed by the ingest so far (only committed files are read)."""
+    return spark.read.schema(FACT_ROWS).parquet(fact_path).select(*FACT_ROWS.fieldNames())
+
+
+def incremental_ledger_ingest(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Ingest the ledger extract of root as a stream until caught up; returns the Actual fact rows loaded."""
+    out_root = out_root or job_folder(spark, "ingest")
+    query = start_ingest(spark, stream_glob(table_path(root, "gl_lines")), read_table(spark, root, "coa_accounts"),
+                         os.path.join(out_root, "fact_actual"), os.path.join(out_root, "_checkpoint"))
+    query.awaitTermination()
+    if query.exception():
+        raise query.exception()
+    return read_ingested(spark, os.path.join(out_root, "fact_actual"))
+
+
+__all__ = ["incremental_ledger_ingest", "start_ingest", "read_ingested", "first_copies"]
