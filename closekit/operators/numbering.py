@@ -12,11 +12,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from closekit import config
+from closekit.operators.lookup import is_small
 from closekit.plans.workspace import reliable_checkpoint
 
 
-def number_in_order(df: DataFrame, order_col: str, out_col: str = "ordinal", partitions: int | None = None) -> DataFrame:
-    """df with out_col = 1, 2, ... in ascending order of order_col (ties broken arbitrarily)."""
+def number_in_order(df: DataFrame, order_col: str, out_col: str = "ordinal", partitions: int | None = None,
+                    small_rows: int = config.BROADCAST_ROW_LIMIT) -> DataFrame:
+    """df with out_col = 1, 2, ... in ascending order of order_col (ties broken arbitrarily).
+
+    When a bounded count proves df holds at most small_rows rows, one ordered
+    window numbers it; otherwise the numbering is spread over range partitions.
+    """
+    if partitions is None and is_small(df, small_rows):
+        return df.withColumn(out_col, F.row_number().over(Window.orderBy(order_col)).cast("bigint"))
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = reliable_checkpoint(df.repartitionByRange(n, order_col).withColumn("_range", F.spark_partition_id()))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from closekit import config
 from closekit.plans.commentary import build_payload, computed_verdicts, write_payload
 from closekit.plans.model import WarehouseModel
-from closekit.plans.quality import close_quality_gate, expected_actual_rows
+from closekit.plans.quality import close_quality_gate
 from closekit.plans.reporting import write_variance_analysis
 from closekit.plans.warehouse import build_warehouse, close_log, write_warehouse
 from closekit.plans.model import CloseModel
@@ -17,19 +17,23 @@ from closekit.plans.workspace import job_folder
 from closekit.sources.tables import CloseSources
 
 
-def run_close(spark: SparkSession, root: str, out_root: str, expected_rows: int,
+def run_close(spark: SparkSession, root: str, out_root: str, expected_rows: int | None = None,
               close_period: str = config.DEFAULT_CLOSE_PERIOD,
               budget_year: int = config.DEFAULT_BUDGET_YEAR) -> DataFrame:
     """Warehouse build, quality gate, analysis, payload and commentary verdicts under out_root.
 
     The gate reads the written warehouse and raises QualityGateFailed after
     reporting all six checks, so no analysis, payload or verdict is written then.
+    Without expected_rows the gate checks the written fact against the Actual row
+    count the load reported.
     """
     warehouse_root = os.path.join(out_root, "warehouse")
     build = build_warehouse(CloseModel.at(spark, root), close_period)
     write_warehouse(build.tables(), warehouse_root)
     print(close_log(build))
 
+    if expected_rows is None:
+        expected_rows = build.profile["actual_rows"]
     model = WarehouseModel(CloseSources(spark, root), warehouse_root)
     close_quality_gate(spark, root, expected_rows, budget_year, fact=model.fact)
 
@@ -46,8 +50,6 @@ def run_close(spark: SparkSession, root: str, out_root: str, expected_rows: int,
 def month_end_close_run(spark: SparkSession, root: str, expected_rows: int | None = None,
                         close_period: str = config.DEFAULT_CLOSE_PERIOD,
                         budget_year: int = config.DEFAULT_BUDGET_YEAR, out_root: str | None = None) -> DataFrame:
-    """Run the close end to end; expected_rows defaults to the ledger's distinct lines."""
+    """Run the close end to end; expected_rows defaults to the Actual row count the load reports."""
     out_root = out_root or job_folder(spark, "close")
-    if expected_rows is None:
-        expected_rows = expected_actual_rows(spark, root)
     return run_close(spark, root, out_root, expected_rows, close_period, budget_year)

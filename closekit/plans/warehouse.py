@@ -9,15 +9,15 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closekit import config, schemas
 from closekit.operators import dimensions, ledger, mapping, star
 from closekit.operators.budget import budget_fact_rows
-from closekit.plans.ledger import load_profile
 from closekit.plans.model import CloseModel
-from closekit.plans.workspace import job_folder, reliable_checkpoint
+from closekit.plans.workspace import job_folder, stage_table
 from closekit.sources.tables import CloseSources
 
 WAREHOUSE_SCHEMAS = {
@@ -76,7 +76,7 @@ def build_warehouse(model: CloseModel, close_period: str = config.DEFAULT_CLOSE_
     if conflicts:
         raise CloseBuildFailed("conflicting chart of accounts rows for: " + ", ".join(r.account for r in conflicts))
     try:
-        fact = reliable_checkpoint(model.fact)
+        fact = stage_table(model.fact, "staged-fact")
     except Exception as exc:
         # The strict cleaning raised inside the plan; list what failed for the close log.
         failures = ledger.parse_failures(model.dedup).limit(20).collect()
@@ -84,13 +84,24 @@ def build_warehouse(model: CloseModel, close_period: str = config.DEFAULT_CLOSE_
             detail = ", ".join(f"{r.line_id}:{r.field}={r.raw_value!r}" for r in failures)
             raise CloseBuildFailed(f"unreadable ledger values (first 20): {detail}") from exc
         raise
-    profile = load_profile(fact).first().asDict()
+    # One key-level pass over the staged Actual rows feeds both the profile and the unmapped audit.
+    keys = (fact.where(F.col("scenario") == config.ACTUAL)
+            .groupBy("period", "account", "cost_center", "pnl_group").agg(F.count(F.lit(1)).alias("n"))
+            .persist(StorageLevel.MEMORY_AND_DISK))
+    profile = keys.agg(
+        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("actual_rows"),
+        F.count_distinct("period").cast("bigint").alias("periods"),
+        F.count_distinct("account").cast("bigint").alias("accounts"),
+        F.count_distinct("cost_center").cast("bigint").alias("cost_centers"),
+        F.max("period").alias("latest_period"),
+    ).first().asDict()
     if profile["latest_period"] != close_period:
+        keys.unpersist()
         raise CloseBuildFailed(f"latest Actual period is {profile['latest_period']}, expected {close_period}")
-    unmapped = (fact.where((F.col("scenario") == config.ACTUAL) & (F.col("pnl_group") == config.UNMAPPED))
-                .groupBy("account").count()
-                .agg(F.coalesce(F.sum("count"), F.lit(0)).alias("rows"), F.sort_array(F.collect_list("account"))
-                     .alias("accounts")).first().asDict())
+    unmapped = (keys.where(F.col("pnl_group") == config.UNMAPPED).groupBy("account").agg(F.sum("n").alias("n"))
+                .agg(F.coalesce(F.sum("n"), F.lit(0)).alias("rows"),
+                     F.sort_array(F.collect_list("account")).alias("accounts")).first().asDict())
+    keys.unpersist()
     # Every deduplicated line is one Actual row, so the audit needs only the raw count besides the profile.
     before = model.raw_ledger.count()
     audit = {"rows_before": before, "rows_after": profile["actual_rows"], "removed": before - profile["actual_rows"]}

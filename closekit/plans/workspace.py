@@ -42,3 +42,19 @@ def job_folder(spark: SparkSession, label: str) -> str:
     if not root:
         root = checkpoint_root(spark)
     return os.path.join(root, "closekit-runs", f"{label}-{uuid.uuid4().hex[:12]}")
+
+
+def stage_table(df: DataFrame, label: str, partition_by: str | None = None) -> DataFrame:
+    """Write df as Parquet in a fresh folder under the shared checkpoint folder and read it back.
+
+    A written table cuts the lineage like a reliable checkpoint, but stays columnar,
+    so the validations and writes that follow scan only the columns they need.
+    """
+    spark = df.sparkSession
+    path = os.path.join(job_folder(spark, label), "table")
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
+    writer.parquet(path)
+    staged = spark.read.schema(df.schema).parquet(path)
+    return staged.select(*df.columns)
