@@ -25,7 +25,7 @@ def _exact_dedup(raw: DataFrame) -> DataFrame:
             .select("line_id", *DEDUP_KEY, "extracted_at"))
 
 
-def dedup_ledger(raw: DataFrame, narrow: bool = True) -> DataFrame:
+def dedup_ledger(raw: DataFrame, narrow: bool | None = None) -> DataFrame:
     """Keep one line of each set of re-sent copies, before any cleaning.
 
     Copies are equal in every raw text column (null equals null); line_id and
@@ -44,7 +44,12 @@ def dedup_ledger(raw: DataFrame, narrow: bool = True) -> DataFrame:
     paths the partial aggregation collapses a set of copies inside each input
     partition before the shuffle, so a set holding a large share of the rows
     never lands whole on one task.
+
+    narrow=None decides by input size: the narrowing pays for its extra scan of the
+    short columns only once the wide shuffle is large (config.NARROW_DEDUP_MIN_SPLITS).
     """
+    if narrow is None:
+        narrow = raw.rdd.getNumPartitions() >= config.NARROW_DEDUP_MIN_SPLITS
     if not narrow:
         return _exact_dedup(raw)
     short_key = F.xxhash64(*[c for c in DEDUP_KEY if c != "memo"])
