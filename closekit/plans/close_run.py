@@ -44,6 +44,7 @@ def run_close(spark: SparkSession, root: str, out_root: str, expected_rows: int
 
     verdict_path = os.path.join(out_root, "commentary_verdicts")
     computed_verdicts(model, published).write.mode("overwrite").parquet(verdict_path)
+    model.release()
     return spark.read.parquet(verdict_path)
 
 

@@ -56,12 +56,11 @@ def write_payload(payload: DataFrame, path: str) -> None:
 def variance_payload(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
     """Assemble and publish each period's payload; returns the payload as written."""
     out_path = out_path or os.path.join(job_folder(spark, "payload"), "variance_payload")
-    write_payload(build_payload(CloseModel.at(spark, root)), out_path)
-    return spark.read.schema(build_payload_schema(spark, root)).json(out_path)
-
-
-def build_payload_schema(spark: SparkSession, root: str):
-    return build_payload(CloseModel.at(spark, root)).schema
+    model = CloseModel.at(spark, root, staged=True)
+    payload = build_payload(model)
+    write_payload(payload, out_path)
+    model.release()
+    return spark.read.schema(payload.schema).json(out_path)
 
 
 def commentary_numbers(spark: SparkSession, root: str) -> DataFrame:
@@ -105,4 +104,4 @@ def computed_verdicts(model: CloseModel, payload: DataFrame | None = None,
 
 def close_commentary_check(spark: SparkSession, root: str, tolerance=config.FIGURE_TOLERANCE) -> DataFrame:
     """Commentary figures checked against the payload computed from this close's own data."""
-    return computed_verdicts(CloseModel.at(spark, root), tolerance=tolerance)
+    return computed_verdicts(CloseModel.at(spark, root, staged=True), tolerance=tolerance)

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from closekit.operators import bridge, budget, dimensions, ledger, mapping, pivots, stores
@@ -17,12 +18,32 @@ from closekit.sources.tables import CloseSources
 class CloseModel:
     """Inputs, warehouse tables and reports of a close, as lazy DataFrames."""
 
-    def __init__(self, sources: CloseSources):
+    def __init__(self, sources: CloseSources, staged: bool = False):
         self.sources = sources
+        self.staged = staged
+        self._held: list[DataFrame] = []
+
+    def _hold(self, df: DataFrame) -> DataFrame:
+        """Keep a report-sized aggregate in memory while this model's job runs (several outputs read it)."""
+        if self.staged:
+            df = df.persist(StorageLevel.MEMORY_AND_DISK)
+            self._held.append(df)
+        return df
+
+    def release(self) -> None:
+        """Drop the aggregates kept for this model's job."""
+        for df in self._held:
+            df.unpersist()
+        self._held.clear()
 
     @classmethod
-    def at(cls, spark: SparkSession, root: str) -> CloseModel:
-        return cls(CloseSources(spark, root))
+    def at(cls, spark: SparkSession, root: str, staged: bool = False) -> CloseModel:
+        """A model over the tables under root.
+
+        staged=True writes the fact once as a Parquet table in the shared
+        checkpoint folder on first use, for jobs that read it several times.
+        """
+        return cls(CloseSources(spark, root), staged)
 
     @property
     def spark(self) -> SparkSession:
@@ -56,7 +77,11 @@ class CloseModel:
 
     @cached_property
     def fact(self) -> DataFrame:
-        return mapping.union_scenarios(self.actual, self.budget)
+        fact = mapping.union_scenarios(self.actual, self.budget)
+        if self.staged:
+            from closekit.plans.workspace import stage_table
+            fact = stage_table(fact, "fact")
+        return fact
 
     # Dimensions -------------------------------------------------------------
     @cached_property
@@ -78,7 +103,7 @@ class CloseModel:
     # Reports ----------------------------------------------------------------
     @cached_property
     def pivot(self) -> DataFrame:
-        return pivots.scenario_pivot(self.fact)
+        return self._hold(pivots.scenario_pivot(self.fact))
 
     @cached_property
     def headline(self) -> DataFrame:
@@ -86,19 +111,21 @@ class CloseModel:
 
     @cached_property
     def store_variance(self) -> DataFrame:
-        return stores.store_revenue_variance(self.fact, self.dim_costcenter)
+        return self._hold(stores.store_revenue_variance(self.fact, self.dim_costcenter))
 
     @cached_property
     def bridge_effects(self) -> DataFrame:
         aligned = bridge.align_drivers(self.sources.volume_price(), self.sources.budget_drivers())
-        return bridge.bridge_effects(aligned)
+        return self._hold(bridge.bridge_effects(aligned))
 
 
 class WarehouseModel(CloseModel):
     """A close whose fact and dimensions are read from a written warehouse instead of rebuilt."""
 
     def __init__(self, sources: CloseSources, warehouse_root: str):
-        super().__init__(sources)
+        super().__init__(sources, staged=False)
+        # The fact is already a written table; keep the report aggregates for the run's outputs.
+        self.staged = True
         self.warehouse_root = warehouse_root
 
     def _table(self, name: str) -> DataFrame:

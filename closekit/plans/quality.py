@@ -39,7 +39,7 @@ def close_quality_gate(spark: SparkSession, root: str, expected_rows: int | None
     expected_rows defaults to the distinct ledger lines, counted independently of
     the fact build, which is what the load reports.
     """
-    model = CloseModel.at(spark, root)
+    model = CloseModel.at(spark, root, staged=fact is None)
     if expected_rows is None:
         expected_rows = expected_actual_rows(spark, root)
     report = quality.quality_report(fact if fact is not None else model.fact, model.sources.volume_price(),

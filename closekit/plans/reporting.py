@@ -123,7 +123,7 @@ def headline_frame(model: CloseModel) -> DataFrame:
 
 def headline_kpi_labels(spark: SparkSession, root: str) -> DataFrame:
     """Report labels of each period's headline figures."""
-    k = headline_frame(CloseModel.at(spark, root))
+    k = headline_frame(CloseModel.at(spark, root, staged=True))
     return k.select(
         "period",
         format_figure("revenue_actual").alias("revenue_actual_label"),
@@ -172,5 +172,7 @@ def write_variance_analysis(model: CloseModel, out_root: str) -> dict[str, str]:
 def close_variance_analysis(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """Monthly close analysis; statement, store ranking and category bridge are written beside it."""
     out_root = out_root or job_folder(spark, "analysis")
-    paths = write_variance_analysis(CloseModel.at(spark, root), out_root)
+    model = CloseModel.at(spark, root, staged=True)
+    paths = write_variance_analysis(model, out_root)
+    model.release()
     return spark.read.parquet(paths["close_variance_analysis"])

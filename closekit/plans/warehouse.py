@@ -177,7 +177,7 @@ def reclose_period(spark: SparkSession, root: str, period: str = config.DEFAULT_
 
 def dim_account_build(spark: SparkSession, root: str) -> DataFrame:
     """Chart accounts plus one UNMAPPED member per missing account, with report orders."""
-    return CloseModel.at(spark, root).dim_account
+    return CloseModel.at(spark, root, staged=True).dim_account
 
 
 def dim_costcenter_build(spark: SparkSession, root: str) -> DataFrame:
@@ -198,7 +198,7 @@ def star_fact_view(spark: SparkSession, root: str) -> DataFrame:
 
 def star_key_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Fact rows and distinct keys that resolve in no dimension, per dimension."""
-    model = CloseModel.at(spark, root)
+    model = CloseModel.at(spark, root, staged=True)
     return star.star_key_coverage(model.fact, model.dim_account, model.dim_costcenter, model.dim_date)
 
 
