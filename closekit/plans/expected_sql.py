@@ -332,6 +332,53 @@ CLOSE_VARIANCE_ANALYSIS_SQL = _with(LEDGER_CTES, BUDGET_CTES, BRIDGE_CTES) + f""
   FROM headline h LEFT JOIN bridge b ON h.period = b.period"""
 
 
+
+def _money_label(expr: str, signed: bool = False) -> str:
+    rounded = f"round_even(CAST({expr} AS DOUBLE) / 1000000, 0)"
+    sign = f"CASE WHEN {expr} < 0 THEN '-' ELSE '{'+' if signed else ''}' END"
+    return f"CASE WHEN {expr} IS NULL THEN NULL ELSE {sign} || format('{{:,}}', CAST(abs({rounded}) AS BIGINT)) END"
+
+
+def _pct_label(expr: str, signed: bool = False) -> str:
+    sign = f"CASE WHEN {expr} < 0 THEN '-' ELSE '{'+' if signed else ''}' END"
+    return (f"CASE WHEN {expr} IS NULL THEN NULL ELSE {sign} || format('{{:.1f}}', abs(round_even({expr}, 1))) || '%' END")
+
+
+_KPIS = f"""
+kpis AS (
+  SELECT period, rev_a, rev_b, rev_a - rev_b AS rev_v, {_pct('rev_a - rev_b', 'rev_b')} AS rev_p,
+         {_pct('rev_a - cogs_a', 'rev_a')} AS gm_a, {_pct('rev_b - cogs_b', 'rev_b')} AS gm_b,
+         ebit_a, ebit_b, ebit_a - ebit_b AS ebit_v, {_pct('ebit_a - ebit_b', 'ebit_b')} AS ebit_p
+  FROM headline
+)"""
+HEADLINE_KPI_LABELS_SQL = FACT.rstrip() + "," + _KPIS + f"""
+SELECT period, {_money_label('rev_a')} AS revenue_actual_label, {_money_label('rev_b')} AS revenue_budget_label,
+  {_money_label('rev_v', True)} AS revenue_var_label, {_pct_label('rev_p', True)} AS revenue_var_pct_label,
+  {_pct_label('gm_a')} AS gm_actual_label, {_pct_label('gm_b')} AS gm_budget_label,
+  {_money_label('ebit_a')} AS ebit_actual_label, {_money_label('ebit_b')} AS ebit_budget_label,
+  {_money_label('ebit_v', True)} AS ebit_var_label, {_pct_label('ebit_p', True)} AS ebit_var_pct_label
+FROM kpis"""
+CLOSE_QUALITY_GATE_SQL = FACT.rstrip() + "," + _TIE + f""",
+coverage AS (
+  SELECT count(DISTINCT period) AS months FROM budget WHERE period LIKE '{config.DEFAULT_BUDGET_YEAR}%'
+  GROUP BY cost_center, account
+),
+checks AS (
+  SELECT 1 AS check_id, 'revenue_tie_out' AS "check", COALESCE((SELECT sum(abs(diff)) FROM tie), 0) AS observed,
+         COALESCE((SELECT sum(abs(diff)) FROM tie), 0) < 1 AS passed
+  UNION ALL SELECT 2, 'actual_row_count', (SELECT count(*) FROM actual), (SELECT count(*) FROM actual) = (SELECT count(*) FROM dedup)
+  UNION ALL SELECT 3, 'actual_period_not_null', (SELECT count(*) FROM actual WHERE period IS NULL),
+                   (SELECT count(*) FROM actual WHERE period IS NULL) = 0
+  UNION ALL SELECT 4, 'group_not_null', (SELECT count(*) FROM fact WHERE pnl_group IS NULL),
+                   (SELECT count(*) FROM fact WHERE pnl_group IS NULL) = 0
+  UNION ALL SELECT 5, 'budget_complete', (SELECT count(*) FROM coverage WHERE months <> 12),
+                   (SELECT count(*) FROM coverage WHERE months <> 12) = 0
+  UNION ALL SELECT 6, 'cost_center_not_null', (SELECT count(*) FROM fact WHERE cost_center IS NULL),
+                   (SELECT count(*) FROM fact WHERE cost_center IS NULL) = 0
+)
+SELECT check_id, "check", passed, CAST(observed AS DECIMAL(38,2)) AS observed FROM checks"""
+
+
 def oracle_queries() -> dict[str, str]:
     """Query name -> DuckDB SQL over views named after the input tables."""
     return {
@@ -379,4 +426,6 @@ def oracle_queries() -> dict[str, str]:
         "close_warehouse_build": CLOSE_WAREHOUSE_BUILD_SQL,
         "reclose_period": RECLOSE_PERIOD_SQL,
         "close_variance_analysis": CLOSE_VARIANCE_ANALYSIS_SQL,
+        "headline_kpi_labels": HEADLINE_KPI_LABELS_SQL,
+        "close_quality_gate": CLOSE_QUALITY_GATE_SQL,
     }

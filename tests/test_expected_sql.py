@@ -55,6 +55,8 @@ JOBS = {
     "close_warehouse_build": warehouse.close_warehouse_build,
     "reclose_period": warehouse.reclose_period,
     "close_variance_analysis": reporting.close_variance_analysis,
+    "headline_kpi_labels": reporting.headline_kpi_labels,
+    "close_quality_gate": quality.close_quality_gate,
 }
 
 # The stream is checked against the batch rows in test_streaming.py.
