@@ -46,3 +46,17 @@ def group_order(group: Column | str) -> Column:
     """Report order of a P&L group in the account dimension; null for an unknown or null group."""
     mapping = F.create_map(*[F.lit(x) for x in chain.from_iterable(config.GROUP_ORDER.items())])
     return F.try_element_at(mapping, _col(group)).cast("int")
+
+
+def parse_period_label(c: Column | str) -> Column:
+    """Month label text -> 'yyyy-MM': 'Sep-26' or 'sep_26' gives '2026-09'; anything else gives null.
+
+    Two-digit years from config.TWO_DIGIT_YEAR_PIVOT up are 19yy, the rest 20yy.
+    """
+    c = _col(c)
+    parts = F.regexp_extract(c, r"^([A-Za-z]{3})[-_](\d{2})$", 1), F.regexp_extract(c, r"^([A-Za-z]{3})[-_](\d{2})$", 2)
+    months = F.create_map(*[F.lit(x) for i, m in enumerate(config.MONTH_ABBREVIATIONS) for x in (m, i + 1)])
+    month = F.try_element_at(months, F.lower(parts[0]))
+    yy = F.when(parts[1] != "", parts[1].cast("int"))
+    year = F.when(yy >= config.TWO_DIGIT_YEAR_PIVOT, yy + 1900).otherwise(yy + 2000)
+    return F.when(month.isNotNull() & yy.isNotNull(), F.format_string("%04d-%02d", year, month))

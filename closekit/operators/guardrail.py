@@ -86,6 +86,28 @@ def document_verdicts(docs: DataFrame, allowed_by_period: DataFrame,
     ).withColumn("passed", F.size("suspects") == 0)
 
 
+def unsupported_numbers(found: DataFrame, allowed: DataFrame, tolerance=config.FIGURE_TOLERANCE) -> DataFrame:
+    """Rows of found (doc_id, period, value) with no allowed value of the same period within tolerance.
+
+    The band condition |value - allowed| <= tolerance is answered by an
+    equi-join: values fall into buckets twice as wide as the tolerance (so a
+    match is at most one bucket away even after rounding the bucket number),
+    each allowed value is entered in its own bucket and both neighbours, and the
+    exact decimal comparison then filters the few candidates.  No pairwise product of a
+    period's figures and allowed values is formed.  A null value or period
+    matches nothing and is kept.
+    """
+    tol = F.lit(tolerance).cast(FIGURE)
+    width = F.lit(tolerance).cast("double") * 2
+    bucket = lambda c: F.floor(F.col(c).cast("double") / width).cast("bigint")
+    keyed = found.withColumn("_bucket", bucket("value"))
+    bands = allowed.select(F.col("period").alias("_period"), F.col("value").alias("_allowed"),
+                           F.explode(F.array(bucket("value") - 1, bucket("value"), bucket("value") + 1)).alias("_bucket"))
+    matched = keyed.join(bands, (keyed["period"] == bands["_period"]) & (keyed["_bucket"] == bands["_bucket"])
+                         & (F.abs(keyed["value"] - bands["_allowed"]) <= tol), "left_anti")
+    return matched.drop("_bucket")
+
+
 def suspect_numbers(verdicts: DataFrame) -> DataFrame:
     """(doc_id, value): one row per document and distinct unsupported figure."""
     return verdicts.select("doc_id", F.explode("suspects").alias("value"))

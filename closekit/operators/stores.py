@@ -11,6 +11,11 @@ from closekit.operators.lookup import lookup_join
 from closekit.operators.pivots import scenario_pivot
 
 
+def attach_store_names(df: DataFrame, dim_costcenter: DataFrame) -> DataFrame:
+    """Left lookup of store_name by cost_center; unknown or null cost centres keep a null name."""
+    return lookup_join(df, dim_costcenter.select("cost_center", "store_name"), "cost_center", "left")
+
+
 def store_revenue_variance(fact: DataFrame, dim_costcenter: DataFrame) -> DataFrame:
     """Revenue actual, budget and variance per period and cost centre, with the store name.
 
@@ -18,8 +23,7 @@ def store_revenue_variance(fact: DataFrame, dim_costcenter: DataFrame) -> DataFr
     """
     revenue = fact.where(F.col("pnl_group") == config.REVENUE)
     pivot = scenario_pivot(revenue, by=("cost_center",))
-    names = dim_costcenter.select("cost_center", "store_name")
-    return lookup_join(pivot, names, "cost_center", "left").select(
+    return attach_store_names(pivot, dim_costcenter).select(
         "period", "cost_center", "store_name", "actual", "budget", "variance")
 
 

@@ -138,3 +138,31 @@ def test_guardrail_matches_brute_force_on_shipped_tables(spark):
         assert r.numbers_found == len(values)
         assert r.suspects == suspects, d.text
         assert r.passed == (not suspects)
+
+
+def test_banded_anti_join_equals_per_document_verdicts(spark):
+    root = data_dir("sf0.01")
+    docs = spark.read.parquet(f"{root}/commentary.parquet")
+    allowed = guardrail.allowed_numbers(guardrail.numeric_leaves(spark.read.parquet(f"{root}/payload_docs.parquet")))
+    found = guardrail.commentary_numbers(docs).join(docs.select("doc_id", "period"), "doc_id")
+    banded = {(r.doc_id, r.value) for r in guardrail.unsupported_numbers(found, allowed).collect()}
+    per_doc = {(r.doc_id, r.value) for r in commentary.commentary_suspect_numbers(spark, root).collect()}
+    assert banded == per_doc and banded
+
+
+def test_band_edges_are_inclusive(spark):
+    found = spark.createDataFrame([(1, "p", Decimal("3.95")), (2, "p", Decimal("3.96")), (3, "p", Decimal("-3.65")),
+                                   (4, None, Decimal("3.8")), (5, "p", None)],
+                                  "doc_id bigint, period string, value decimal(38,6)")
+    allowed = spark.createDataFrame([("p", Decimal("3.8"))], "period string, value decimal(38,6)")
+    assert sorted(r.doc_id for r in guardrail.unsupported_numbers(found, allowed).collect()) == [2, 3, 4, 5]
+
+
+def test_band_join_on_exact_boundaries(spark):
+    values = [Decimal(n) / 100 for n in range(-60, 61, 5)]
+    found = spark.createDataFrame([(i, "p", v) for i, v in enumerate(values)], "doc_id bigint, period string, value decimal(38,6)")
+    allowed_vals = [Decimal("0.15"), Decimal("-0.30"), Decimal("0.45")]
+    allowed = spark.createDataFrame([("p", a) for a in allowed_vals], "period string, value decimal(38,6)")
+    got = sorted(r.doc_id for r in guardrail.unsupported_numbers(found, allowed).collect())
+    expected = [i for i, v in enumerate(values) if not any(abs(v - a) <= Decimal("0.15") for a in allowed_vals)]
+    assert got == expected

@@ -118,3 +118,14 @@ def test_tie_out_and_coverage_checks(spark):
     report = {r.check_id: (r.check, r.passed) for r in quality.quality_report(f.unionByName(budget), vp, 2, 2026).collect()}
     assert report == {1: ("revenue_tie_out", False), 2: ("actual_row_count", True), 3: ("actual_period_not_null", True),
                       4: ("group_not_null", True), 5: ("budget_complete", False), 6: ("cost_center_not_null", True)}
+
+
+def test_individual_checks_agree_with_the_report(spark):
+    f = fact(spark, [("p1", "A", "Revenue", "101", "Actual"), ("p1", None, "COGS", "1", "Budget")])
+    vp = spark.createDataFrame([("A", "p1", "Food", 1, 100, 100)], SALES)
+    singles = (quality.check_revenue_tie_out(f, vp).unionByName(quality.check_row_count(f, 1))
+               .unionByName(quality.check_period_not_null(f)).unionByName(quality.check_group_not_null(f))
+               .unionByName(quality.check_budget_complete(f, 2026)).unionByName(quality.check_cost_center_not_null(f)))
+    assert sorted(singles.collect()) == sorted(quality.quality_report(f, vp, 1, 2026).collect())
+    latest = quality.check_latest_period(f, "p1").first()
+    assert latest.passed and latest.observed == "p1"
