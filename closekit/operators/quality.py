@@ -140,7 +140,7 @@ class CheckResult:
 
 
 def run_gate(report: DataFrame) -> list[CheckResult]:
-    """Evaluate every check (six rows reach the driver), then raise QualityGateFailed on any failure."""
+    """Evaluate every check (six rows reach Spark's driver), then raise QualityGateFailed on any failure."""
     results = [CheckResult(r.check_id, r.check, bool(r.passed), r.observed) for r in report.orderBy("check_id").collect()]
     if not all(r.passed for r in results):
         raise QualityGateFailed(results)

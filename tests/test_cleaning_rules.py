@@ -80,6 +80,7 @@ def _ledger(spark, rows):
 def test_dedup_before_cleaning_keeps_lowest_line_and_is_idempotent(spark):
     import datetime as dt
     t = dt.datetime(2026, 9, 1)
+    # Made-up ledger lines for the test: re-sent copies, a case variant and null cost centres.
     rows = [
         (3, "D", "2026-09-01", "ST-01", "Store Rent", "10", None, t),
         (1, "D", "2026-09-01", "ST-01", "Store Rent", "10", None, t + dt.timedelta(days=30)),
@@ -102,6 +103,7 @@ def test_dedup_before_cleaning_keeps_lowest_line_and_is_idempotent(spark):
 def test_parse_failures_listed_and_strict_cleaning_raises(spark):
     import datetime as dt
     t = dt.datetime(2026, 9, 1)
+    # Made-up ledger lines with deliberately unreadable values for the test.
     rows = [(1, "D", "2026-09-01", "ST-01", "Store Rent", "(12)", None, t),
             (2, "D", "31/02/2026", "ST-01", "Store Rent", "5", None, t),
             (3, "D", "2026-09-02", "ST-01", "Store Rent", None, None, t)]
