@@ -42,7 +42,7 @@ def read_payload_json(spark: SparkSession, path: str, multiline: bool = False) -
 
     One document per line by default; multiline=True reads one indented document per file.
     """
-    docs = spark.read.option("wholetext", multiline).text(path) if multiline else spark.read.text(path)
+    docs = spark.read.text(path, wholetext=multiline)
     docs = docs.withColumnRenamed("value", "payload").where(F.trim("payload") != "")
     return docs.select(F.get_json_object("payload", "$.period").alias("period"), "payload")
 
@@ -52,7 +52,7 @@ def read_commentary_text(spark: SparkSession, path: str) -> DataFrame:
 
     doc_id is a stable 64-bit hash of the file path.
     """
-    docs = spark.read.option("wholetext", True).text(path).select(
+    docs = spark.read.text(path, wholetext=True).select(
         F.col("_metadata.file_path").alias("file_path"), F.col("value").alias("text"))
     return docs.select(F.xxhash64("file_path").alias("doc_id"), F.element_at(F.split("file_path", "/"), -1)
                        .alias("file_name"), "text")
