@@ -83,6 +83,30 @@ class CloseModel:
             fact = stage_table(fact, "fact")
         return fact
 
+    def fact_of_groups(self, groups: tuple[str, ...]) -> DataFrame:
+        """fact_pnl rows of the given mapped P&L groups, filtered before copy removal.
+
+        A line's group depends only on its account name, which is part of the copy
+        key, so keeping the raw lines whose normalised account maps to one of the
+        groups (a broadcast semi-join with the chart) before the copy-removal
+        shuffle gives the same rows while moving only those lines.  For groups
+        reached only through the chart (not UNMAPPED) this equals filtering the
+        fact after the build.
+        """
+        from pyspark.sql import functions as F
+        from closekit import config
+        from closekit.functions.cleaning import normalize_account
+        from closekit.operators.lookup import broadcast_if_small
+        if config.UNMAPPED in groups:
+            return self.fact.where(F.col("pnl_group").isin(list(groups)))
+        accounts = broadcast_if_small(self.lookup.where(F.col("pnl_group").isin(list(groups))).select("account"))
+        raw = self.raw_ledger.withColumn("account", normalize_account("account_name"))
+        raw = raw.join(accounts, "account", "left_semi").drop("account")
+        clean = ledger.clean_ledger(ledger.dedup_ledger(raw), strict=True)
+        actual = mapping.actual_fact_rows(clean, self.lookup)
+        budget_rows = self.budget.where(F.col("pnl_group").isin(list(groups)))
+        return mapping.union_scenarios(actual, budget_rows)
+
     # Dimensions -------------------------------------------------------------
     @cached_property
     def dim_costcenter(self) -> DataFrame:
@@ -111,7 +135,16 @@ class CloseModel:
 
     @cached_property
     def store_variance(self) -> DataFrame:
-        return self._hold(stores.store_revenue_variance(self.fact, self.dim_costcenter))
+        return self._hold(stores.store_revenue_variance(self.revenue_fact, self.dim_costcenter))
+
+    @cached_property
+    def revenue_fact(self) -> DataFrame:
+        """Revenue rows of the fact; when the fact is not yet a table, filtered before copy removal."""
+        from closekit import config
+        from pyspark.sql import functions as F
+        if self.staged or "fact" in self.__dict__:
+            return self.fact.where(F.col("pnl_group") == config.REVENUE)
+        return self.fact_of_groups((config.REVENUE,))
 
     @cached_property
     def bridge_effects(self) -> DataFrame:

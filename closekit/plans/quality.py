@@ -13,7 +13,7 @@ from closekit.sources.tables import CloseSources
 def revenue_tie_out_by_period(spark: SparkSession, root: str) -> DataFrame:
     """Ledger revenue in the warehouse against point-of-sale revenue, per shared period."""
     model = CloseModel.at(spark, root)
-    return quality.tie_out_by_period(model.actual, model.sources.volume_price())
+    return quality.tie_out_by_period(model.revenue_fact, model.sources.volume_price())
 
 
 def revenue_tie_out_check(spark: SparkSession, root: str) -> DataFrame:

@@ -64,7 +64,11 @@ def first_copies(raw_stream: DataFrame) -> DataFrame:
 
 def start_ingest(spark: SparkSession, source: str, coa: DataFrame, fact_path: str, checkpoint: str,
                  files_per_trigger: int | None = None, available_now: bool = True):
-    """Start the ingest query from ledger extract files under source into fact_path; returns the query."""
+    """Start the ingest query from ledger extract files under source into fact_path; returns the query.
+
+    The file source takes extracts in modification-time order, so extracts must
+    land in the folder in the order they were extracted.
+    """
     reader = spark.readStream.schema(schemas.GL_LINES)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)

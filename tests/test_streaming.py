@@ -21,6 +21,13 @@ def _split(spark, df, order, parts, folder):
     return [os.path.join(staged, f) for f in files]
 
 
+def _arrive(src: str, dst: str, order: int) -> None:
+    """Copy one extract into the incoming folder with a modification time that fixes its arrival order."""
+    shutil.copy(src, dst)
+    stamp = 1_700_000_000 + order * 60
+    os.utime(dst, (stamp, stamp))
+
+
 def _run(query):
     query.awaitTermination()
     assert query.exception() is None
@@ -35,11 +42,11 @@ def test_ingest_equals_batch_load_across_restart(spark, scratch):
     coa = read_table(spark, root, "coa_accounts")
     fact_path, checkpoint = os.path.join(work, "fact"), os.path.join(work, "checkpoint")
     for i, f in enumerate(files[:2]):
-        shutil.copy(f, os.path.join(source, f"part-{i:03d}.parquet"))
+        _arrive(f, os.path.join(source, f"part-{i:03d}.parquet"), i)
     _run(ledger_ingest.start_ingest(spark, source, coa, fact_path, checkpoint, files_per_trigger=1))
     partial = ledger_ingest.read_ingested(spark, fact_path).count()
     for i, f in enumerate(files[2:], start=2):
-        shutil.copy(f, os.path.join(source, f"part-{i:03d}.parquet"))
+        _arrive(f, os.path.join(source, f"part-{i:03d}.parquet"), i)
     _run(ledger_ingest.start_ingest(spark, source, coa, fact_path, checkpoint, files_per_trigger=1))
     final = ledger_ingest.read_ingested(spark, fact_path)
     batch = ledger.actual_fact_rows(spark, root)
@@ -58,10 +65,10 @@ def test_guardrail_stream_equals_batch_across_restart(spark, scratch):
     os.makedirs(source)
     payload = read_table(spark, root, "payload_docs")
     out, checkpoint = os.path.join(work, "verdicts"), os.path.join(work, "checkpoint")
-    shutil.copy(files[0], os.path.join(source, "a.parquet"))
+    _arrive(files[0], os.path.join(source, "a.parquet"), 0)
     _run(commentary_stream.start_guardrail(spark, source, payload, out, checkpoint))
     for i, f in enumerate(files[1:]):
-        shutil.copy(f, os.path.join(source, f"b{i}.parquet"))
+        _arrive(f, os.path.join(source, f"b{i}.parquet"), i + 1)
     _run(commentary_stream.start_guardrail(spark, source, payload, out, checkpoint))
     got = spark.read.parquet(out).select(*commentary.VERDICT_COLUMNS).collect()
     expected = commentary.commentary_guardrail(spark, root).collect()
