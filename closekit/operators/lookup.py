@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 from closekit import config
 
 
-# Size verdicts by plan: the same dimension plan is counted once per process.
-_VERDICTS: dict[tuple[int, int], bool] = {}
+# Size verdicts by plan and input files, kept for a few minutes: the same dimension is
+# counted once per job, and a later job over grown data counts it again.
+_VERDICTS: dict[tuple, tuple[float, bool]] = {}
+VERDICT_SECONDS = 600
 
 
 def bounded_rows(df: DataFrame, limit: int) -> int:
@@ -25,11 +27,15 @@ def bounded_rows(df: DataFrame, limit: int) -> int:
 
 
 def is_small(df: DataFrame, max_rows: int = config.BROADCAST_ROW_LIMIT) -> bool:
-    """True when df holds at most max_rows rows; remembered by the plan's semantic hash."""
-    key = (df.semanticHash(), max_rows)
-    if key not in _VERDICTS:
-        _VERDICTS[key] = bounded_rows(df, max_rows) <= max_rows
-    return _VERDICTS[key]
+    """True when df holds at most max_rows rows; remembered briefly by plan and input files."""
+    import time
+    key = (df.semanticHash(), tuple(sorted(df.inputFiles())), max_rows)
+    now = time.monotonic()
+    seen = _VERDICTS.get(key)
+    if seen is None or now - seen[0] > VERDICT_SECONDS:
+        seen = (now, bounded_rows(df, max_rows) <= max_rows)
+        _VERDICTS[key] = seen
+    return seen[1]
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = config.BROADCAST_ROW_LIMIT) -> DataFrame:

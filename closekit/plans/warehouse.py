@@ -9,7 +9,6 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -84,24 +83,23 @@ def build_warehouse(model: CloseModel, close_period: str = config.DEFAULT_CLOSE_
             detail = ", ".join(f"{r.line_id}:{r.field}={r.raw_value!r}" for r in failures)
             raise CloseBuildFailed(f"unreadable ledger values (first 20): {detail}") from exc
         raise
-    # One key-level pass over the staged Actual rows feeds both the profile and the unmapped audit.
+    # One key-level aggregation over the staged Actual rows gives the profile and the unmapped audit.
     keys = (fact.where(F.col("scenario") == config.ACTUAL)
-            .groupBy("period", "account", "cost_center", "pnl_group").agg(F.count(F.lit(1)).alias("n"))
-            .persist(StorageLevel.MEMORY_AND_DISK))
-    profile = keys.agg(
+            .groupBy("period", "account", "cost_center", "pnl_group").agg(F.count(F.lit(1)).alias("n")))
+    unmapped_key = F.col("pnl_group") == config.UNMAPPED
+    stats = keys.agg(
         F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("actual_rows"),
         F.count_distinct("period").cast("bigint").alias("periods"),
         F.count_distinct("account").cast("bigint").alias("accounts"),
         F.count_distinct("cost_center").cast("bigint").alias("cost_centers"),
         F.max("period").alias("latest_period"),
+        F.coalesce(F.sum(F.when(unmapped_key, F.col("n"))), F.lit(0)).cast("bigint").alias("unmapped_rows"),
+        F.sort_array(F.collect_set(F.when(unmapped_key, F.col("account")))).alias("unmapped_accounts"),
     ).first().asDict()
+    profile = {k: stats[k] for k in ("actual_rows", "periods", "accounts", "cost_centers", "latest_period")}
     if profile["latest_period"] != close_period:
-        keys.unpersist()
         raise CloseBuildFailed(f"latest Actual period is {profile['latest_period']}, expected {close_period}")
-    unmapped = (keys.where(F.col("pnl_group") == config.UNMAPPED).groupBy("account").agg(F.sum("n").alias("n"))
-                .agg(F.coalesce(F.sum("n"), F.lit(0)).alias("rows"),
-                     F.sort_array(F.collect_list("account")).alias("accounts")).first().asDict())
-    keys.unpersist()
+    unmapped = {"rows": stats["unmapped_rows"], "accounts": stats["unmapped_accounts"]}
     # Every deduplicated line is one Actual row, so the audit needs only the raw count besides the profile.
     before = model.raw_ledger.count()
     audit = {"rows_before": before, "rows_after": profile["actual_rows"], "removed": before - profile["actual_rows"]}
