@@ -37,7 +37,11 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
 
 
 def job_folder(spark: SparkSession, label: str) -> str:
-    """A fresh folder for one run's outputs under the shared checkpoint folder."""
+    """A fresh folder for one run's outputs under the shared checkpoint folder.
+
+    The folder named by spark.checkpoint.dir is used, or else the SparkContext's
+    checkpoint folder when only that was set.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get("spark.checkpoint.dir")
     if not root:
         root = checkpoint_root(spark)
