@@ -378,6 +378,16 @@ checks AS (
 )
 SELECT check_id, "check", passed, CAST(observed AS DECIMAL(38,2)) AS observed FROM checks"""
 
+PAYLOAD_NUMERIC_LEAVES_SQL = """SELECT d.period, t.fullkey AS path,
+  CAST(CASE WHEN t.type = 'BOOLEAN' THEN CASE WHEN t.atom = 'true' THEN 1 ELSE 0 END
+            ELSE TRY_CAST(t.atom AS DECIMAL(38,6)) END AS DECIMAL(38,6)) AS value
+FROM payload_docs d, json_tree(d.payload) t
+WHERE t.type IN ('UBIGINT', 'BIGINT', 'HUGEINT', 'UHUGEINT', 'DOUBLE', 'BOOLEAN')"""
+PAYLOAD_ALLOWED_NUMBERS_SQL = f"""WITH leaves AS ({PAYLOAD_NUMERIC_LEAVES_SQL})
+SELECT DISTINCT period, value FROM (
+  SELECT period, value FROM leaves WHERE value IS NOT NULL
+  UNION ALL SELECT period, abs(value) FROM leaves WHERE value IS NOT NULL)"""
+
 
 def oracle_queries() -> dict[str, str]:
     """Query name -> DuckDB SQL over views named after the input tables."""
@@ -428,4 +438,6 @@ def oracle_queries() -> dict[str, str]:
         "close_variance_analysis": CLOSE_VARIANCE_ANALYSIS_SQL,
         "headline_kpi_labels": HEADLINE_KPI_LABELS_SQL,
         "close_quality_gate": CLOSE_QUALITY_GATE_SQL,
+        "payload_numeric_leaves": PAYLOAD_NUMERIC_LEAVES_SQL,
+        "payload_allowed_numbers": PAYLOAD_ALLOWED_NUMBERS_SQL,
     }

@@ -57,6 +57,8 @@ JOBS = {
     "close_variance_analysis": reporting.close_variance_analysis,
     "headline_kpi_labels": reporting.headline_kpi_labels,
     "close_quality_gate": quality.close_quality_gate,
+    "payload_numeric_leaves": commentary.payload_numeric_leaves,
+    "payload_allowed_numbers": commentary.payload_allowed_numbers,
 }
 
 # The stream is checked against the batch rows in test_streaming.py.
@@ -71,5 +73,12 @@ def test_job_matches_expected_sql(spark, duck, name):
     assert_same_rows(got, expected, name)
 
 
+@pytest.mark.parametrize("name", ["payload_numeric_leaves", "payload_allowed_numbers"])
+def test_payload_leaves_match_sql_on_odd_shapes(spark, duck, name):
+    folder = data_dir("odd")
+    expected = duck(folder).execute(oracle_queries()[name]).fetchall()
+    assert_same_rows(JOBS[name](spark, folder).collect(), expected, name)
+
+
 def test_every_expected_sql_has_a_job():
     assert set(oracle_queries()) - SKIP <= set(JOBS)
