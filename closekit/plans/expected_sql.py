@@ -378,6 +378,11 @@ checks AS (
 )
 SELECT check_id, "check", passed, CAST(observed AS DECIMAL(38,2)) AS observed FROM checks"""
 
+LATE_POSTINGS_BY_PERIOD_SQL = LEDGER + """SELECT a.period, count(*)::BIGINT AS late_lines,
+  CAST(COALESCE(sum(a.amount), 0) AS DECIMAL(38,2)) AS late_amount, max(d.extracted_at) AS last_extracted
+FROM actual a JOIN dedup d USING (line_id) JOIN parsed p USING (line_id)
+WHERE d.extracted_at >= CAST(last_day(p.posting_day) + INTERVAL 1 DAY AS TIMESTAMPTZ)
+GROUP BY a.period"""
 PAYLOAD_NUMERIC_LEAVES_SQL = """SELECT d.period, t.fullkey AS path,
   CAST(CASE WHEN t.type = 'BOOLEAN' THEN CASE WHEN t.atom = 'true' THEN 1 ELSE 0 END
             ELSE TRY_CAST(t.atom AS DECIMAL(38,6)) END AS DECIMAL(38,6)) AS value
@@ -440,4 +445,5 @@ def oracle_queries() -> dict[str, str]:
         "close_quality_gate": CLOSE_QUALITY_GATE_SQL,
         "payload_numeric_leaves": PAYLOAD_NUMERIC_LEAVES_SQL,
         "payload_allowed_numbers": PAYLOAD_ALLOWED_NUMBERS_SQL,
+        "late_postings_by_period": LATE_POSTINGS_BY_PERIOD_SQL,
     }

@@ -127,3 +127,31 @@ def cost_center_variants(spark: SparkSession, root: str) -> DataFrame:
     joined = lookup_join(cleaned, members, "cost_center", "left")
     return joined.select("raw_cost_center", "cost_center", F.coalesce("in_dimension", F.lit(False)).alias("in_dimension"),
                          "lines")
+
+
+def late_postings(lines: DataFrame, lookup: DataFrame, grace_days: int = 0) -> DataFrame:
+    """Per posting period: lines extracted after the period's cut-off (month end + grace days).
+
+    A late line changes a month that may already be closed, so each period with
+    late lines is a candidate for re-closing.  late_amount is the signed fact
+    amount those lines carry (revenue positive); last_extracted is the latest
+    extract time among them.  Lines are cleaned and mapped as for the fact.
+    """
+    from closekit.operators import mapping as mapping_ops
+    from closekit.functions.cleaning import parse_posting_date
+    dated = lines.withColumn("_day", parse_posting_date("posting_date"))
+    cutoff = F.date_add(F.last_day("_day"), grace_days + 1)
+    late = dated.where(F.col("extracted_at") >= F.to_timestamp(cutoff)).drop("_day")
+    clean = ledger_ops.clean_ledger(late, strict=True).join(late.select("line_id", "extracted_at"), "line_id")
+    signed = mapping_ops.apply_sign_convention(mapping_ops.map_accounts(clean, lookup))
+    return signed.groupBy("period").agg(
+        F.count(F.lit(1)).cast("bigint").alias("late_lines"),
+        F.coalesce(F.sum("amount"), F.lit(0)).cast("decimal(38,2)").alias("late_amount"),
+        F.max("extracted_at").alias("last_extracted"),
+    )
+
+
+def late_postings_by_period(spark: SparkSession, root: str, grace_days: int = 0) -> DataFrame:
+    """Posting periods that received ledger lines after their cut-off, with count, amount and last extract."""
+    model = CloseModel.at(spark, root)
+    return late_postings(model.dedup, model.lookup, grace_days)

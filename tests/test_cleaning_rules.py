@@ -217,3 +217,20 @@ def test_slices_and_common_periods(spark):
     assert slice_fact(f, groups=["COGS"], scenario="Actual").count() == 2
     other = spark.createDataFrame([("2026-09",), ("2024-01",), (None,)], "period string")
     assert [r.period for r in common_periods(f, other).collect()] == ["2026-09"]
+
+
+def test_late_postings_cut_off_at_month_end(spark):
+    import datetime as dt
+    from closekit.plans.ledger import late_postings
+    coa = _coa(spark, [("Revenue - Food", "Revenue", "Net Sales", 2)])
+    # Made-up ledger lines for the test: one extracted on time, two after the month closed.
+    rows = [(1, "D1", "2026-08-31", "ST-01", "Revenue - Food", "-100", None, dt.datetime(2026, 8, 31, 23, 59)),
+            (2, "D2", "31/8/2026", "ST-01", "Revenue - Food", "-40", None, dt.datetime(2026, 9, 1, 0, 0)),
+            (3, "D3", "15-Aug-2026", "ST-02", "Store Rent", "7", None, dt.datetime(2026, 10, 3)),
+            (4, "D4", "2026-09-02", "ST-02", "Store Rent", "5", None, dt.datetime(2026, 9, 3))]
+    got = {r.period: r for r in late_postings(_ledger(spark, rows), mapping.chart_lookup(coa)).collect()}
+    assert set(got) == {"2026-08"}
+    assert (got["2026-08"].late_lines, got["2026-08"].late_amount) == (2, Decimal("47"))
+    assert got["2026-08"].last_extracted == dt.datetime(2026, 10, 3)
+    graced = {r.period for r in late_postings(_ledger(spark, rows), mapping.chart_lookup(coa), grace_days=40).collect()}
+    assert graced == set()

@@ -59,6 +59,7 @@ JOBS = {
     "close_quality_gate": quality.close_quality_gate,
     "payload_numeric_leaves": commentary.payload_numeric_leaves,
     "payload_allowed_numbers": commentary.payload_allowed_numbers,
+    "late_postings_by_period": ledger.late_postings_by_period,
 }
 
 # The stream is checked against the batch rows in test_streaming.py.
