@@ -26,6 +26,40 @@ def tie_out_by_period(fact: DataFrame, volume_price: DataFrame) -> DataFrame:
             .withColumn("diff", (F.col("fact_revenue") - F.col("source_revenue")).cast(MONEY)))
 
 
+def tie_out_all_periods(fact: DataFrame, volume_price: DataFrame) -> DataFrame:
+    """The revenue tie-out over every period on either side, flagging periods present on one side only.
+
+    The stricter companion of the shared-period tie-out: a period the ledger
+    lacks, or one the point-of-sale extract lacks, shows with a null side.
+    """
+    fact_rev = (fact.where((F.col("scenario") == config.ACTUAL) & (F.col("pnl_group") == config.REVENUE))
+                .groupBy("period").agg(F.coalesce(F.sum("amount"), F.lit(0)).cast(MONEY).alias("fact_revenue")))
+    source_rev = volume_price.groupBy("period").agg(
+        F.sum(F.col("revenue").cast("decimal(20,0)")).cast(MONEY).alias("source_revenue"))
+    joined = fact_rev.join(source_rev, "period", "full")
+    return joined.select(
+        "period", "fact_revenue", "source_revenue",
+        (F.col("fact_revenue") - F.col("source_revenue")).cast(MONEY).alias("diff"),
+        F.col("fact_revenue").isNotNull().alias("in_fact"),
+        F.col("source_revenue").isNotNull().alias("in_source"),
+    )
+
+
+def budget_missing_pairs(fact: DataFrame, budget_year: int = config.DEFAULT_BUDGET_YEAR) -> DataFrame:
+    """Cost centre and account pairs with Actual rows in the budget year but no Budget row at all.
+
+    Both sides are reduced to distinct pairs before the anti-join; the month
+    coverage check cannot see these pairs because it starts from the budget.
+    """
+    in_year = F.col("period").startswith(str(budget_year))
+    actual = (fact.where((F.col("scenario") == config.ACTUAL) & in_year)
+              .groupBy("cost_center", "account").agg(F.count(F.lit(1)).cast("bigint").alias("actual_lines"),
+                                                      F.coalesce(F.sum("amount"), F.lit(0)).cast(MONEY)
+                                                      .alias("actual_amount")))
+    budgeted = fact.where((F.col("scenario") == config.BUDGET) & in_year).select("cost_center", "account").distinct()
+    return actual.join(budgeted, ["cost_center", "account"], "left_anti")
+
+
 def tie_out_check(tie_out: DataFrame, tolerance=config.TIE_OUT_TOLERANCE) -> DataFrame:
     """One row: shared periods, total absolute difference (0 when none) and whether it is below tolerance."""
     return tie_out.agg(

@@ -383,6 +383,19 @@ LATE_POSTINGS_BY_PERIOD_SQL = LEDGER + """SELECT a.period, count(*)::BIGINT AS l
 FROM actual a JOIN dedup d USING (line_id) JOIN parsed p USING (line_id)
 WHERE d.extracted_at >= CAST(last_day(p.posting_day) + INTERVAL 1 DAY AS TIMESTAMPTZ)
 GROUP BY a.period"""
+REVENUE_TIE_OUT_ALL_PERIODS_SQL = LEDGER + """SELECT COALESCE(f.period, s.period) AS period, f.fact_revenue, s.source_revenue,
+  CAST(f.fact_revenue - s.source_revenue AS DECIMAL(38,2)) AS diff, f.period IS NOT NULL AS in_fact,
+  s.period IS NOT NULL AS in_source
+FROM (SELECT period, CAST(COALESCE(sum(amount), 0) AS DECIMAL(38,2)) AS fact_revenue FROM actual
+      WHERE pnl_group = 'Revenue' GROUP BY period) f
+FULL OUTER JOIN (SELECT period, CAST(sum(revenue) AS DECIMAL(38,2)) AS source_revenue FROM volume_price GROUP BY period) s
+  ON f.period = s.period"""
+BUDGET_MISSING_PAIRS_SQL = FACT + f"""SELECT cost_center, account, count(*)::BIGINT AS actual_lines,
+  CAST(COALESCE(sum(amount), 0) AS DECIMAL(38,2)) AS actual_amount
+FROM actual a WHERE period LIKE '{config.DEFAULT_BUDGET_YEAR}%'
+  AND NOT EXISTS (SELECT 1 FROM budget b WHERE b.period LIKE '{config.DEFAULT_BUDGET_YEAR}%'
+                  AND b.cost_center = a.cost_center AND b.account = a.account)
+GROUP BY cost_center, account"""
 PAYLOAD_NUMERIC_LEAVES_SQL = """SELECT d.period, t.fullkey AS path,
   CAST(CASE WHEN t.type = 'BOOLEAN' THEN CASE WHEN t.atom = 'true' THEN 1 ELSE 0 END
             ELSE TRY_CAST(t.atom AS DECIMAL(38,6)) END AS DECIMAL(38,6)) AS value
@@ -446,4 +459,6 @@ def oracle_queries() -> dict[str, str]:
         "payload_numeric_leaves": PAYLOAD_NUMERIC_LEAVES_SQL,
         "payload_allowed_numbers": PAYLOAD_ALLOWED_NUMBERS_SQL,
         "late_postings_by_period": LATE_POSTINGS_BY_PERIOD_SQL,
+        "revenue_tie_out_all_periods": REVENUE_TIE_OUT_ALL_PERIODS_SQL,
+        "budget_missing_pairs": BUDGET_MISSING_PAIRS_SQL,
     }

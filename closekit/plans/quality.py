@@ -21,6 +21,17 @@ def revenue_tie_out_check(spark: SparkSession, root: str) -> DataFrame:
     return quality.tie_out_check(revenue_tie_out_by_period(spark, root))
 
 
+def revenue_tie_out_all_periods(spark: SparkSession, root: str) -> DataFrame:
+    """Ledger against point-of-sale revenue over every period on either side, one-sided periods flagged."""
+    model = CloseModel.at(spark, root)
+    return quality.tie_out_all_periods(model.revenue_fact, model.sources.volume_price())
+
+
+def budget_missing_pairs(spark: SparkSession, root: str, budget_year: int = config.DEFAULT_BUDGET_YEAR) -> DataFrame:
+    """Cost centre and account pairs with actuals in the budget year but no budget row."""
+    return quality.budget_missing_pairs(CloseModel.at(spark, root).fact, budget_year)
+
+
 def budget_month_coverage(spark: SparkSession, root: str, budget_year: int = config.DEFAULT_BUDGET_YEAR) -> DataFrame:
     """Budgeted months per cost centre and account in the budget year."""
     return quality.budget_month_coverage(CloseModel.at(spark, root).budget, budget_year)

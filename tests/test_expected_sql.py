@@ -60,6 +60,8 @@ JOBS = {
     "payload_numeric_leaves": commentary.payload_numeric_leaves,
     "payload_allowed_numbers": commentary.payload_allowed_numbers,
     "late_postings_by_period": ledger.late_postings_by_period,
+    "revenue_tie_out_all_periods": quality.revenue_tie_out_all_periods,
+    "budget_missing_pairs": quality.budget_missing_pairs,
 }
 
 # The stream is checked against the batch rows in test_streaming.py.
