@@ -18,7 +18,7 @@ def missing_accounts(fact: DataFrame, lookup: DataFrame) -> DataFrame:
     shuffle tiny) before the anti-join with the chart.
     """
     used = fact.select("account").where(F.col("account").isNotNull()).distinct()
-    return used.join(broadcast_if_small(lookup.select("account")), "account", "left_anti")
+    return used.join(broadcast_if_small(lookup).select("account"), "account", "left_anti")
 
 
 def number_missing_accounts(missing: DataFrame, lookup: DataFrame) -> DataFrame:

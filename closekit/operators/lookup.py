@@ -27,14 +27,25 @@ def bounded_rows(df: DataFrame, limit: int) -> int:
 
 
 def is_small(df: DataFrame, max_rows: int = config.BROADCAST_ROW_LIMIT) -> bool:
-    """True when df holds at most max_rows rows; remembered briefly by plan and input files."""
+    """True when df holds at most max_rows rows; remembered briefly by plan and input files.
+
+    The verdict is also kept on the DataFrame object itself, so checking the
+    same dimension again costs nothing.
+    """
     import time
-    key = (df.semanticHash(), tuple(sorted(df.inputFiles())), max_rows)
     now = time.monotonic()
+    mine = getattr(df, "_closekit_size_verdict", None)
+    if mine is not None and mine[1] == max_rows and now - mine[0] <= VERDICT_SECONDS:
+        return mine[2]
+    key = (df.semanticHash(), tuple(sorted(df.inputFiles())), max_rows)
     seen = _VERDICTS.get(key)
     if seen is None or now - seen[0] > VERDICT_SECONDS:
         seen = (now, bounded_rows(df, max_rows) <= max_rows)
         _VERDICTS[key] = seen
+    try:
+        df._closekit_size_verdict = (seen[0], max_rows, seen[1])
+    except AttributeError:
+        pass
     return seen[1]
 
 
@@ -44,6 +55,14 @@ def broadcast_if_small(df: DataFrame, max_rows: int = config.BROADCAST_ROW_LIMIT
 
 
 def lookup_join(df: DataFrame, dim: DataFrame, on: str | Sequence[str], how: str = "left",
-                max_rows: int = config.BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Equi-join df with a dimension; null keys match nothing and no df row is dropped by a left join."""
-    return df.join(broadcast_if_small(dim, max_rows), on=on, how=how)
+                max_rows: int = config.BROADCAST_ROW_LIMIT, columns: Sequence[str] | None = None) -> DataFrame:
+    """Equi-join df with a dimension; null keys match nothing and no df row is dropped by a left join.
+
+    The size check runs on dim itself and the broadcast hint carries through the
+    optional column selection, so one dimension is counted once however many
+    projections of it are joined.
+    """
+    side = broadcast_if_small(dim, max_rows)
+    if columns is not None:
+        side = side.select(*columns)
+    return df.join(side, on=on, how=how)

@@ -46,8 +46,7 @@ def map_accounts(df: DataFrame, lookup: DataFrame) -> DataFrame:
 
     A left lookup join, so no row is dropped or multiplied (the lookup has one row per account).
     """
-    chart = lookup.select("account", F.col("pnl_group").alias("_chart_group"))
-    joined = lookup_join(df, chart, "account", "left")
+    joined = lookup_join(df, lookup, "account", "left", columns=["account", F.col("pnl_group").alias("_chart_group")])
     group = F.when(
         F.col("_chart_group").isNull() | (strip_whitespace("_chart_group") == ""), F.lit(config.UNMAPPED)
     ).otherwise(F.col("_chart_group"))

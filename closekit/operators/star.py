@@ -26,11 +26,11 @@ def star_fact_view(fact: DataFrame, lookup: DataFrame, dim_costcenter: DataFrame
     and a period its calendar fields.  Only the chart and the cost-centre
     dimension are joined, both as checked broadcasts.
     """
-    chart = lookup.select("account", F.col("sub_group").alias("_sub"), F.col("pnl_group").alias("_chart_group"),
-                          F.lit(True).alias("_in_chart"))
-    with_acct = lookup_join(fact, chart, "account", "left")
-    cc = dim_costcenter.select("cost_center", "store_name", "region", "format")
-    with_cc = lookup_join(with_acct, cc, "cost_center", "left")
+    chart = ["account", F.col("sub_group").alias("_sub"), F.col("pnl_group").alias("_chart_group"),
+             F.lit(True).alias("_in_chart")]
+    with_acct = lookup_join(fact, lookup, "account", "left", columns=chart)
+    with_cc = lookup_join(with_acct, dim_costcenter, "cost_center", "left",
+                          columns=["cost_center", "store_name", "region", "format"])
     known = F.col("_in_chart").isNotNull()
     has_account = F.col("account").isNotNull()
     return with_cc.select(

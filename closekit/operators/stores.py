@@ -13,7 +13,7 @@ from closekit.operators.pivots import scenario_pivot
 
 def attach_store_names(df: DataFrame, dim_costcenter: DataFrame) -> DataFrame:
     """Left lookup of store_name by cost_center; unknown or null cost centres keep a null name."""
-    return lookup_join(df, dim_costcenter.select("cost_center", "store_name"), "cost_center", "left")
+    return lookup_join(df, dim_costcenter, "cost_center", "left", columns=["cost_center", "store_name"])
 
 
 def store_revenue_variance(fact: DataFrame, dim_costcenter: DataFrame) -> DataFrame:

@@ -99,7 +99,7 @@ class CloseModel:
         from closekit.operators.lookup import broadcast_if_small
         if config.UNMAPPED in groups:
             return self.fact.where(F.col("pnl_group").isin(list(groups)))
-        accounts = broadcast_if_small(self.lookup.where(F.col("pnl_group").isin(list(groups))).select("account"))
+        accounts = broadcast_if_small(self.lookup).where(F.col("pnl_group").isin(list(groups))).select("account")
         raw = self.raw_ledger.withColumn("account", normalize_account("account_name"))
         raw = raw.join(accounts, "account", "left_semi").drop("account")
         clean = ledger.clean_ledger(ledger.dedup_ledger(raw), strict=True)
