@@ -88,10 +88,17 @@ def commentary_suspect_numbers(spark: SparkSession, root: str, tolerance=config.
     return guardrail.suspect_numbers(published_verdicts(CloseSources(spark, root), tolerance))
 
 
-def commentary_guardrail(spark: SparkSession, root: str, tolerance=config.FIGURE_TOLERANCE) -> DataFrame:
-    """A verdict for every commentary document against the published payload of its period."""
-    verdicts = published_verdicts(CloseSources(spark, root), tolerance)
-    return verdicts.select(*VERDICT_COLUMNS)
+def commentary_guardrail(spark: SparkSession, root: str, tolerance=config.FIGURE_TOLERANCE,
+                         enforce: bool = False) -> DataFrame:
+    """A verdict for every commentary document against the published payload of its period.
+
+    With enforce=True the job raises CommentaryRejected when any document fails,
+    so a publishing step can stop on it; the verdicts stay readable either way.
+    """
+    verdicts = published_verdicts(CloseSources(spark, root), tolerance).select(*VERDICT_COLUMNS)
+    if enforce:
+        guardrail.enforce_verdicts(verdicts)
+    return verdicts
 
 
 def computed_verdicts(model: CloseModel, payload: DataFrame | None = None,

@@ -166,3 +166,13 @@ def test_band_join_on_exact_boundaries(spark):
     got = sorted(r.doc_id for r in guardrail.unsupported_numbers(found, allowed).collect())
     expected = [i for i, v in enumerate(values) if not any(abs(v - a) <= Decimal("0.15") for a in allowed_vals)]
     assert got == expected
+
+
+def test_enforced_guardrail_signals_failing_documents(spark):
+    root = data_dir("sf0.001")
+    verdicts = commentary.commentary_guardrail(spark, root)
+    assert verdicts.where("NOT passed").count() > 0
+    with pytest.raises(guardrail.CommentaryRejected):
+        commentary.commentary_guardrail(spark, root, enforce=True)
+    passing = spark.createDataFrame([(1, "p", 0, [], True)], verdicts.schema)
+    assert guardrail.enforce_verdicts(passing) == 1
