@@ -17,7 +17,6 @@ from closekit.operators import dimensions, ledger, mapping, star
 from closekit.operators.budget import budget_fact_rows
 from closekit.plans.model import CloseModel
 from closekit.plans.workspace import job_folder, stage_table
-from closekit.sources.tables import CloseSources
 
 WAREHOUSE_SCHEMAS = {
     "fact_pnl": schemas.FACT_PNL,
@@ -198,7 +197,3 @@ def star_key_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Fact rows and distinct keys that resolve in no dimension, per dimension."""
     model = CloseModel.at(spark, root, staged=True)
     return star.star_key_coverage(model.fact, model.dim_account, model.dim_costcenter, model.dim_date)
-
-
-def sources_of(spark: SparkSession, root: str) -> CloseSources:
-    return CloseSources(spark, root)
