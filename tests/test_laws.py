@@ -104,3 +104,25 @@ def test_dedup_equals_brute_force(spark, lines, narrow):
         expected.setdefault(r[1:7], r)
     got = ledger.dedup_ledger(df, narrow=narrow).collect()
     assert sorted(tuple(r) for r in got) == sorted(expected.values())
+
+
+_accounts = st.sampled_from(["Revenue - Food", " revenue - food", "Store Rent", "Unknown", None, "Other Income"])
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.tuples(_accounts, st.integers(-1000, 1000) | st.none()), min_size=1, max_size=25))
+def test_mapping_keeps_every_row_and_the_total_up_to_sign(spark, lines):
+    from decimal import Decimal
+    from closekit.operators import mapping
+    coa = spark.createDataFrame([("Revenue - Food", "Revenue", "Net Sales", 2), ("Store Rent", "Store Opex", "Occupancy", 7),
+                                 ("Other Income", None, "Other", 17)],
+                                "account_name string, pnl_group string, sub_group string, pnl_order int")
+    rows = [(i, a if a is None else a.strip().title(), None if v is None else Decimal(v)) for i, (a, v) in enumerate(lines)]
+    df = spark.createDataFrame(rows, "line_id bigint, account string, amount decimal(20,2)")
+    mapped = mapping.apply_sign_convention(mapping.map_accounts(df, mapping.chart_lookup(coa))).collect()
+    assert sorted(r.line_id for r in mapped) == list(range(len(rows)))
+    by_id = {r.line_id: r for r in mapped}
+    for i, account, amount in rows:
+        expected = None if amount is None else (-amount if account == "Revenue - Food" else amount)
+        assert by_id[i].amount == expected
+        assert by_id[i].pnl_group == {"Revenue - Food": "Revenue", "Store Rent": "Store Opex"}.get(account, "UNMAPPED")
