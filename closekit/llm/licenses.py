@@ -18,41 +18,42 @@ from closekit.sources.tables import read_table
 # Phrases that always count, with their labels.
 PHRASES = {"gnu general public license": "gpl", "apache license": "apache", "cc by": "cc-by", "mit license": "mit"}
 
-# Label, name as a pattern over lower-case words parted by one space, keyword that the name must hold, versions.
+# Label, name as a pattern over lower-case words parted by one space, word beginnings of which the name must hold
+# one (a space at their end closes the word), versions.
 FAMILIES = (
-    ("agpl", "(?:gnu )?affero general public licen[cs]e|a ?gpl", "gpl|affero", ("1.0", "3.0")),
-    ("lgpl", "(?:gnu )?(?:lesser|library) general public licen[cs]e|l ?gpl", "gpl|general public", ("2.0", "2.1", "3.0")),
-    ("gpl", "(?:gnu )?general public licen[cs]e|gnu gpl|gpl", "gpl|general public", ("1.0", "2.0", "3.0")),
-    ("gfdl", "(?:gnu )?free documentation licen[cs]e|gfdl", "gfdl|free documentation", ("1.1", "1.2", "1.3")),
-    ("apache", "apache (?:software )?licen[cs]e|apache", "apache", ("1.0", "1.1", "2.0")),
+    ("agpl", "(?:gnu )?affero general public licen[cs]e|agpl", "agpl |affero general", ("1.0", "3.0")),
+    ("lgpl", "(?:gnu )?(?:lesser|library) general public licen[cs]e|lgpl", "lgpl |general public", ("2.0", "2.1", "3.0")),
+    ("gpl", "(?:gnu )?general public licen[cs]e|gnu gpl|gpl", "gpl |general public", ("1.0", "2.0", "3.0")),
+    ("gfdl", "(?:gnu )?free documentation licen[cs]e|gfdl", "gfdl |free documentation", ("1.1", "1.2", "1.3")),
+    ("apache", "apache (?:software )?licen[cs]e|apache", "apache ", ("1.0", "1.1", "2.0")),
     ("cc-by-nc-sa", "(?:cc|creative commons) (?:by nc sa|attribution non ?commercial share ?alike)", "cc by|creative commons", ("1.0", "2.0", "2.5", "3.0", "4.0")),
     ("cc-by-nc-nd", "(?:cc|creative commons) (?:by nc nd|attribution non ?commercial no ?deriv\\w*)", "cc by|creative commons", ("1.0", "2.0", "2.5", "3.0", "4.0")),
     ("cc-by-nc", "(?:cc|creative commons) (?:by nc|attribution non ?commercial)", "cc by|creative commons", ("1.0", "2.0", "2.5", "3.0", "4.0")),
     ("cc-by-nd", "(?:cc|creative commons) (?:by nd|attribution no ?deriv\\w*)", "cc by|creative commons", ("1.0", "2.0", "2.5", "3.0", "4.0")),
     ("cc-by-sa", "(?:cc|creative commons) (?:by sa|attribution share ?alike)", "cc by|creative commons", ("1.0", "2.0", "2.5", "3.0", "4.0")),
     ("cc-by", "(?:cc|creative commons) (?:by|attribution)", "cc by|creative commons", ("1.0", "2.0", "2.5", "3.0", "4.0")),
-    ("cc0", "cc0|(?:cc|creative commons) zero", "cc0|commons zero|cc zero", ("1.0",)),
-    ("mpl", "mozilla public licen[cs]e|mpl", "mozilla public|mpl", ("1.0", "1.1", "2.0")),
-    ("epl", "eclipse public licen[cs]e|epl", "eclipse public|epl", ("1.0", "2.0")),
-    ("eupl", "european union public licen[cs]e|eupl", "union public|eupl", ("1.0", "1.1", "1.2")),
-    ("cddl", "common development and distribution licen[cs]e|cddl", "development and distribution|cddl", ("1.0", "1.1")),
+    ("cc0", "cc0|(?:cc|creative commons) zero", "cc0 |cc zero|creative commons", ("1.0",)),
+    ("mpl", "mozilla public licen[cs]e|mpl", "mozilla public|mpl ", ("1.0", "1.1", "2.0")),
+    ("epl", "eclipse public licen[cs]e|epl", "eclipse public|epl ", ("1.0", "2.0")),
+    ("eupl", "european union public licen[cs]e|eupl", "union public|eupl ", ("1.0", "1.1", "1.2")),
+    ("cddl", "common development and distribution licen[cs]e|cddl", "development and distribution|cddl ", ("1.0", "1.1")),
     ("cpl", "common public licen[cs]e", "common public", ("1.0",)),
     ("osl", "open software licen[cs]e", "open software", ("1.0", "1.1", "2.0", "2.1", "3.0")),
     ("afl", "academic free licen[cs]e", "academic free", ("1.1", "1.2", "2.0", "2.1", "3.0")),
-    ("artistic", "artistic licen[cs]e", "artistic", ("1.0", "2.0")),
+    ("artistic", "artistic licen[cs]e", "artistic licen", ("1.0", "2.0")),
     ("ofl", "(?:sil )?open font licen[cs]e", "open font", ("1.0", "1.1")),
-    ("lppl", "latex project public licen[cs]e|lppl", "latex project|lppl", ("1.0", "1.1", "1.2", "1.3")),
+    ("lppl", "latex project public licen[cs]e|lppl", "latex project|lppl ", ("1.0", "1.1", "1.2", "1.3")),
     ("bsl", "boost software licen[cs]e", "boost software", ("1.0",)),
-    ("odbl", "open database licen[cs]e|odbl", "open database|odbl", ("1.0",)),
-    ("php", "php licen[cs]e", "php", ("3.0", "3.01")),
+    ("odbl", "open database licen[cs]e|odbl", "open database|odbl ", ("1.0",)),
+    ("php", "php licen[cs]e", "php licen", ("3.0", "3.01")),
     ("psf", "python software foundation licen[cs]e", "python software", ("2.0",)),
-    ("zpl", "zope public licen[cs]e", "zope", ("1.1", "2.0", "2.1")),
-    ("bsd-2-clause", "(?:bsd 2 clause|2 clause bsd|simplified bsd)(?: licen[cs]e)?", "bsd", ()),
-    ("bsd-3-clause", "(?:bsd 3 clause|3 clause bsd|(?:new|modified|revised) bsd)(?: licen[cs]e)?", "bsd", ()),
-    ("bsd", "bsd(?: style)? licen[cs]e", "bsd", ()),
-    ("mit", "(?:mit|expat|x11)(?: style)? licen[cs]e", "mit|expat|x11", ()),
-    ("isc", "isc licen[cs]e", "isc", ()),
-    ("zlib", "zlib(?: libpng)? licen[cs]e", "zlib", ()),
+    ("zpl", "zope public licen[cs]e", "zope ", ("1.1", "2.0", "2.1")),
+    ("bsd-2-clause", "(?:bsd 2 clause|2 clause bsd|simplified bsd)(?: licen[cs]e)?", "bsd ", ()),
+    ("bsd-3-clause", "(?:bsd 3 clause|3 clause bsd|(?:new|modified|revised) bsd)(?: licen[cs]e)?", "bsd ", ()),
+    ("bsd", "bsd(?: style)? licen[cs]e", "bsd ", ()),
+    ("mit", "(?:mit|expat|x11)(?: style)? licen[cs]e", "mit licen|mit style|expat |x11 ", ()),
+    ("isc", "isc licen[cs]e", "isc licen", ()),
+    ("zlib", "zlib(?: libpng)? licen[cs]e", "zlib ", ()),
     ("unlicense", "the unlicen[cs]e|unlicen[cs]e org", "unlicen", ()),
     ("public-domain", "(?:released|placed|dedicated|is) (?:into|in|to) the public domain", "public domain", ()),
     ("proprietary", "all rights reserved", "all rights reserved", ()),
@@ -63,7 +64,7 @@ _GRANT = ("(?:licen[cs]ed|released|distributed|published|available|provided|used
 
 
 class Signature(NamedTuple):
-    """A rule: any of keywords must occur before the pattern is tried; score is how sure a match is."""
+    """A rule: one of keywords must begin a word before the pattern is tried; score is how sure a match is."""
 
     label: str
     keywords: list[str]
@@ -100,15 +101,17 @@ def _any(tests: list[Column]) -> Column:
 
 def _phrase_starts(words: Column) -> Column:
     """Numbers of the words at which one of PHRASES starts."""
-    def starts(i: Column) -> Column:
-        return _any([reduce(lambda a, b: a & b, [F.get(words, i + k) == w for k, w in enumerate(p.split())]) for p in PHRASES])
+    def starts(listed: Column, i: Column) -> Column:
+        return _any([reduce(lambda a, b: a & b, [F.get(listed, i + k) == w for k, w in enumerate(p.split())]) for p in PHRASES])
 
-    return F.filter(F.sequence(F.lit(0), F.size(words) - 1), lambda i: F.coalesce(starts(i), F.lit(False)))
+    # The outer transform, over a list of one, cuts the text into words once and not for every place.
+    return F.get(F.transform(F.array(F.split(F.trim(words), " ")), lambda listed: F.filter(
+        F.sequence(F.lit(0), F.size(listed) - 1), lambda i: F.coalesce(starts(listed, i), F.lit(False)))), F.lit(0))
 
 
 def _findings(words: Column, rules: list[Signature]) -> Column:
     """Apply the rules in order; each replaces what it matches, so that later rules pass over it."""
-    table = F.array(*[F.struct(F.lit(r.label).alias("label"), F.array(*map(F.lit, r.keywords)).alias("keywords"),
+    table = F.array(*[F.struct(F.lit(r.label).alias("label"), F.array(*[F.lit(f" {k}") for k in r.keywords]).alias("keywords"),
                                F.lit(r.pattern).alias("pattern"), F.lit(r.score).alias("score")) for r in rules])
     nothing = F.array().cast("array<struct<label:string,match:string,score:double>>")
 
@@ -130,16 +133,15 @@ def find_licenses(documents: DataFrame, text: str = "text", rules: list[Signatur
     rule that found something.  Null and empty texts have no words and no findings.
     """
     rules = signatures() if rules is None else rules
-    keywords = sorted({k for r in rules for k in r.keywords})
-    needed = [k for k in keywords if not any(o != k and o in k for o in keywords)]
+    keywords = "|".join(sorted({k for r in rules for k in r.keywords}))
     texts = documents.select(F.struct("*").alias("row"), normal_words(text).alias("words"))
     blank = F.trim("words") == ""
     n_words = F.when(blank, 0).otherwise(F.length("words") - F.length(F.replace("words", F.lit(" "), F.lit(""))) - 1)
     has_phrase = _any([F.contains("words", F.lit(f" {p} ")) for p in PHRASES])
-    gated = _any([F.contains("words", F.lit(k)) for k in needed])
+    gated = F.regexp_like("words", F.lit(f" (?:{keywords})"))
     return texts.select(
         "row", "words", n_words.cast("bigint").alias("n_words"),
-        F.when(has_phrase, _phrase_starts(F.split(F.trim("words"), " "))).otherwise(F.array().cast("array<int>")).alias("phrases"),
+        F.when(has_phrase, _phrase_starts(F.col("words"))).otherwise(F.array().cast("array<int>")).alias("phrases"),
         F.when(gated, _findings(F.col("words"), rules)).otherwise(
             F.array().cast("array<struct<label:string,match:string,score:double>>")).alias("findings"))
 
