@@ -43,8 +43,11 @@ def write_archives(pages: DataFrame, folder: str, page_id: str = "page_id", url:
     rows = pages.select(F.col(page_id).alias("id"), F.regexp_replace(F.coalesce(url, F.lit("")), r"[\x00-\x20]", "%20").alias("url"),
                         F.coalesce(html, F.lit("")).alias("payload"))
     rows = rows.withColumn("digest", base32_sha1(F.col("payload").cast("binary"))).withColumn("size", F.octet_length("payload"))
-    first = rows.where(F.col("size") >= min_shared_bytes).groupBy("digest").agg(F.min("id").alias("first"))
-    rows = rows.join(first, "digest", "left")
+    # Only digests that occur again are joined; written out, their size tells Spark whether to send them to the pages.
+    repeated = stage_table(rows.where(F.col("size") >= min_shared_bytes).groupBy("digest")
+                           .agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1").select("digest", "first"),
+                           "warc-repeated")
+    rows = rows.join(repeated, "digest", "left")
     again = F.col("first").isNotNull() & ~F.col("id").eqNullSafe(F.col("first"))
     http = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "), "size", F.lit(GAP))
     block = F.when(again, http).otherwise(F.concat(http, "payload"))
@@ -59,12 +62,12 @@ def write_archives(pages: DataFrame, folder: str, page_id: str = "page_id", url:
 
 
 def cut_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """The archives cut at every magic: each piece with its file, its number n, size and order there.
+    """The archives cut at every magic: each piece with a hash of its file's path, its number n, size and order there.
 
     The text before a file's first magic is a piece too, and empty in a well-formed archive.
     """
     pieces = spark.read.option("lineSep", MAGIC).text(folder).select(
-        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
+        F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("n"), F.octet_length("value").alias("size"), "value")
     return stage_table(pieces, "warc-pieces")
 
