@@ -224,7 +224,7 @@ def fit_on(documents: DataFrame, text: str, limit: int = TRAINING_DOCUMENTS) ->
         labels += r["labels"]
         links += [(a + n, b + n, kind) for a, b, kind in zip(*[iter(r["links"])] * 3)]
         n = len(labels)
-    return fit_weights(np.array(features, np.int64).reshape(n, -1), np.array(labels, np.int64),
+    return fit_weights(np.array(features, np.int64), np.array(labels, np.int64),
                        np.array(links, np.int64).reshape(-1, 3))
 
 
