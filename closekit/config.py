@@ -96,10 +96,5 @@ DATE_PATTERN = r"\b\d{1,2}/\d{4}\b|\btháng\s+\d{1,2}\b"  # case-insensitive
 YEAR_PATTERN = r"\b(19|20)\d{2}\b"
 NUMBER_PATTERN = r"-?\d{1,3}(?:\.\d{3})*(?:,\d+)?%?"
 
-# Copy removal first narrows the candidates by a key hash when the ledger scan has at
-# least this many input splits (about 8 GB at Spark's default 128 MB split size);
-# smaller extracts take the single exact aggregation, which is cheaper there.
-NARROW_DEDUP_MIN_SPLITS = 64
-
 # Largest dimension that a lookup join broadcasts; beyond it the join shuffles.
 BROADCAST_ROW_LIMIT = 200_000

@@ -18,7 +18,7 @@ from closekit.operators.lookup import broadcast_if_small
 from closekit.schemas import FIGURE
 
 _NUMERIC_LEAVES_SQL = """
-WITH RECURSIVE walk(period, path, node) AS (
+WITH RECURSIVE walk(period, path, node) MAX RECURSION LEVEL 1000000 AS (
   SELECT period, '$', parse_json(payload) FROM {docs}
   UNION ALL
   SELECT w.period,
@@ -27,7 +27,7 @@ WITH RECURSIVE walk(period, path, node) AS (
   FROM walk w, LATERAL variant_explode(w.node) AS e
 )
 SELECT period, path, kind, node FROM (
-  SELECT period, path, node, schema_of_variant(node) AS kind FROM walk
+  SELECT period, path, node, schema_of_variant(node) AS kind FROM (SELECT * FROM walk LIMIT ALL)
 ) WHERE kind = 'BOOLEAN' OR kind IN ('TINYINT', 'SMALLINT', 'INT', 'BIGINT', 'FLOAT', 'DOUBLE')
      OR kind LIKE 'DECIMAL%'
 """

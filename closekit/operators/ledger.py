@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closekit import config
-from closekit.operators.lookup import is_small
 from closekit.functions.cleaning import (
     amount_unreadable,
     normalize_account,
@@ -19,49 +18,18 @@ from closekit.functions.cleaning import (
 DEDUP_KEY = list(config.LEDGER_TEXT_COLUMNS)
 
 
-def _exact_dedup(raw: DataFrame) -> DataFrame:
-    return (raw.groupBy(*DEDUP_KEY)
-            .agg(F.min("line_id").alias("line_id"), F.min_by("extracted_at", "line_id").alias("extracted_at"))
-            .select("line_id", *DEDUP_KEY, "extracted_at"))
-
-
-def dedup_ledger(raw: DataFrame, narrow: bool | None = None) -> DataFrame:
+def dedup_ledger(raw: DataFrame) -> DataFrame:
     """Keep one line of each set of re-sent copies, before any cleaning.
 
     Copies are equal in every raw text column (null equals null); line_id and
     extracted_at are not compared.  The kept line is the one with the lowest
-    line_id, all its columns unchanged.
-
-    With narrow=True the copy candidates are found first from a 64-bit hash of
-    the short columns (everything but the memo, so that pass never reads memo
-    text): hashes seen more than once are found with a partial aggregation and,
-    when a bounded count proves them few, broadcast.  A line whose short-key hash
-    is seen once has no copy, since copies are equal in every column, and is kept
-    where it is; only lines sharing a hash take the exact aggregation on all text
-    columns.  The result equals the exact aggregation over every line while the
-    wide shuffle of memo text shrinks to the candidates.  When the repeated hashes
-    are too many to broadcast, every line takes the exact aggregation.  In both
-    paths the partial aggregation collapses a set of copies inside each input
-    partition before the shuffle, so a set holding a large share of the rows
-    never lands whole on one task.
-
-    narrow=None decides by input size: the narrowing pays for its extra scan of the
-    short columns only once the wide shuffle is large (config.NARROW_DEDUP_MIN_SPLITS).
+    line_id, all its columns unchanged.  The partial aggregation collapses a set of
+    copies inside each input partition before the shuffle, so a set holding a large
+    share of the rows never lands whole on one task.
     """
-    if narrow is None:
-        narrow = raw.rdd.getNumPartitions() >= config.NARROW_DEDUP_MIN_SPLITS
-    if not narrow:
-        return _exact_dedup(raw)
-    short_key = F.xxhash64(*[c for c in DEDUP_KEY if c != "memo"])
-    repeated = (raw.select(short_key.alias("_key_hash")).groupBy("_key_hash").agg(F.count(F.lit(1)).alias("_n"))
-                .where(F.col("_n") > 1).select("_key_hash"))
-    if not is_small(repeated):
-        return _exact_dedup(raw)
-    repeated = F.broadcast(repeated)
-    keyed = raw.withColumn("_key_hash", short_key)
-    singles = keyed.join(repeated, "_key_hash", "left_anti").select("line_id", *DEDUP_KEY, "extracted_at")
-    shared = keyed.join(repeated, "_key_hash", "left_semi").drop("_key_hash")
-    return singles.unionByName(_exact_dedup(shared))
+    return (raw.groupBy(*DEDUP_KEY)
+            .agg(F.min("line_id").alias("line_id"), F.min_by("extracted_at", "line_id").alias("extracted_at"))
+            .select("line_id", *DEDUP_KEY, "extracted_at"))
 
 
 def dedup_audit(raw: DataFrame) -> DataFrame:

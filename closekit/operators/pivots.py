@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closekit import config
@@ -64,31 +64,41 @@ def headline_sums(pivot: DataFrame) -> DataFrame:
     )
 
 
+def _revenue_columns() -> list[Column]:
+    return [F.col("revenue_actual"), F.col("revenue_budget"),
+            (F.col("revenue_actual") - F.col("revenue_budget")).cast(MONEY).alias("revenue_variance"),
+            variance_pct("revenue_actual", "revenue_budget").alias("revenue_var_pct")]
+
+
+def _margin_columns() -> list[Column]:
+    return [ratio_pct(F.col("revenue_actual") - F.col("cogs_actual"), "revenue_actual").alias("gm_actual"),
+            ratio_pct(F.col("revenue_budget") - F.col("cogs_budget"), "revenue_budget").alias("gm_budget")]
+
+
+def _ebit_columns() -> list[Column]:
+    return [F.col("ebit_actual"), F.col("ebit_budget"),
+            (F.col("ebit_actual") - F.col("ebit_budget")).cast(MONEY).alias("ebit_variance"),
+            variance_pct("ebit_actual", "ebit_budget").alias("ebit_var_pct")]
+
+
 def revenue_kpi(headline: DataFrame) -> DataFrame:
     """Revenue actual, budget, variance and variance % (over the signed budget, null when it is 0)."""
-    return headline.select(
-        "period", "revenue_actual", "revenue_budget",
-        (F.col("revenue_actual") - F.col("revenue_budget")).cast(MONEY).alias("revenue_variance"),
-        variance_pct("revenue_actual", "revenue_budget").alias("revenue_var_pct"),
-    )
+    return headline.select("period", *_revenue_columns())
 
 
 def gross_margin(headline: DataFrame) -> DataFrame:
     """100 * (Revenue - COGS) / Revenue per scenario; null when that scenario's revenue is 0."""
-    return headline.select(
-        "period",
-        ratio_pct(F.col("revenue_actual") - F.col("cogs_actual"), "revenue_actual").alias("gm_actual"),
-        ratio_pct(F.col("revenue_budget") - F.col("cogs_budget"), "revenue_budget").alias("gm_budget"),
-    )
+    return headline.select("period", *_margin_columns())
 
 
 def ebit_summary(headline: DataFrame) -> DataFrame:
     """EBIT = Revenue - COGS - Store Opex - G&A - UNMAPPED - D&A per scenario, with variance and variance %."""
-    return headline.select(
-        "period", "ebit_actual", "ebit_budget",
-        (F.col("ebit_actual") - F.col("ebit_budget")).cast(MONEY).alias("ebit_variance"),
-        variance_pct("ebit_actual", "ebit_budget").alias("ebit_var_pct"),
-    )
+    return headline.select("period", *_ebit_columns())
+
+
+def headline_figures(headline: DataFrame) -> DataFrame:
+    """Revenue, gross margin and EBIT figures side by side, from one pass over the headline sums."""
+    return headline.select("period", *_revenue_columns(), *_margin_columns(), *_ebit_columns())
 
 
 def ebit_by(fact: DataFrame, by: Sequence[str]) -> DataFrame:

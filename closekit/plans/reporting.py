@@ -116,9 +116,7 @@ def revenue_bridge_by_category(spark: SparkSession, root: str) -> DataFrame:
 
 def headline_frame(model: CloseModel) -> DataFrame:
     """revenue_kpi, gross margin and EBIT of every fact period side by side."""
-    h = model.headline
-    return (pivots.revenue_kpi(h).join(pivots.gross_margin(h), "period", "left")
-            .join(pivots.ebit_summary(h), "period", "left"))
+    return pivots.headline_figures(model.headline)
 
 
 def headline_kpi_labels(spark: SparkSession, root: str) -> DataFrame:

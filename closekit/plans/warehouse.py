@@ -50,7 +50,8 @@ class WarehouseBuild:
 def write_warehouse(tables: dict[str, DataFrame], root: str) -> None:
     """Overwrite the four tables under root; the fact is partitioned by period."""
     for name, df in tables.items():
-        writer = df.write.mode("overwrite")
+        # Static, whatever the session says: periods of an earlier build must not survive.
+        writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
         if name == "fact_pnl":
             writer = writer.partitionBy("period")
         writer.parquet(os.path.join(root, name))
@@ -144,7 +145,9 @@ def period_fact(model: CloseModel, period: str) -> DataFrame:
     the budget contributes only its column for that month.
     """
     from closekit.functions.cleaning import parse_posting_date, to_period
-    raw = model.raw_ledger.where(to_period(parse_posting_date("posting_date")) == period)
+    # A line whose date cannot be read may belong to any period: it is kept here and fails the strict cleaning.
+    in_period = to_period(parse_posting_date("posting_date")) == period
+    raw = model.raw_ledger.where(F.coalesce(in_period, F.lit(True)))
     clean = ledger.clean_ledger(ledger.dedup_ledger(raw), strict=True)
     actual = mapping.actual_fact_rows(clean, model.lookup)
     budget = budget_fact_rows(model.sources.budget_wide(), model.lookup).where(F.col("period") == period)
@@ -152,10 +155,13 @@ def period_fact(model: CloseModel, period: str) -> DataFrame:
 
 
 def reclose_into(model: CloseModel, period: str, warehouse_root: str) -> None:
-    """Replace only the chosen period's partition of fact_pnl, writing both scenarios together."""
-    rows = period_fact(model, period)
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("period").parquet(os.path.join(warehouse_root, "fact_pnl")))
+    """Replace only the chosen period's partition of fact_pnl, writing both scenarios together.
+
+    The rows are staged first, so a line that cannot be read leaves the warehouse as it was; the
+    partition is overwritten by name, so a period that has no rows any more ends up empty.
+    """
+    rows = stage_table(period_fact(model, period), "reclosed-period")
+    rows.drop("period").write.mode("overwrite").parquet(os.path.join(warehouse_root, "fact_pnl", f"period={period}"))
 
 
 def reclose_period(spark: SparkSession, root: str, period: str = config.DEFAULT_CLOSE_PERIOD,

@@ -192,15 +192,6 @@ def test_global_numbering_is_exact_across_ranges(spark):
     assert got[0].key == "k00000"
 
 
-def test_narrowed_dedup_equals_exact_dedup(spark):
-    from tests.conftest import data_dir
-    from closekit.sources.tables import CloseSources
-    raw = CloseSources(spark, data_dir("odd")).gl_lines()
-    exact = ledger.dedup_ledger(raw, narrow=False)
-    narrowed = ledger.dedup_ledger(raw, narrow=True)
-    assert exact.exceptAll(narrowed).count() == 0 and narrowed.exceptAll(exact).count() == 0
-    assert narrowed.count() < raw.count()
-
 
 def test_period_labels_as_column(spark):
     from closekit.functions.calendar import parse_period_label

@@ -93,8 +93,8 @@ _line = st.tuples(st.sampled_from(["D1", "D2"]), st.sampled_from(["2026-09-01",
 
 
 @settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
-@given(st.lists(_line, min_size=1, max_size=30), st.booleans())
-def test_dedup_equals_brute_force(spark, lines, narrow):
+@given(st.lists(_line, min_size=1, max_size=30))
+def test_dedup_equals_brute_force(spark, lines):
     t = dt.datetime(2026, 9, 1)
     rows = [(i + 1, *line, t + dt.timedelta(minutes=i)) for i, line in enumerate(lines)]
     df = spark.createDataFrame(rows, "line_id bigint, document_no string, posting_date string, cost_center string, "
@@ -102,7 +102,7 @@ def test_dedup_equals_brute_force(spark, lines, narrow):
     expected = {}
     for r in rows:
         expected.setdefault(r[1:7], r)
-    got = ledger.dedup_ledger(df, narrow=narrow).collect()
+    got = ledger.dedup_ledger(df).collect()
     assert sorted(tuple(r) for r in got) == sorted(expected.values())
 
 

@@ -95,3 +95,46 @@ def test_close_run_publishes_payload_and_verdicts(spark, scratch):
     assert '"var_pct":null' in "".join(lines) or all('"var_pct"' in x for x in lines)
     for sub in ("close_variance_analysis", "pnl_statement_millions", "store_variance_ranking", "revenue_bridge_by_category"):
         assert os.path.isdir(os.path.join(out, "analysis", sub))
+
+
+def folder_with_ledger(spark, scratch, change):
+    """A copy of the smallest tables whose ledger is replaced by change(ledger)."""
+    src, dst = data_dir("sf0.001"), fresh(scratch, "tables")
+    for t in TABLES:
+        if t != "gl_lines":
+            shutil.copy(os.path.join(src, f"{t}.parquet"), os.path.join(dst, f"{t}.parquet"))
+    change(spark.read.parquet(os.path.join(src, "gl_lines.parquet"))).write.parquet(os.path.join(dst, "gl_lines.parquet"))
+    return dst
+
+
+def test_reclose_stops_at_unreadable_date_and_changes_nothing(spark, scratch):
+    out = fresh(scratch, "wh")
+    before = warehouse.close_warehouse_build(spark, data_dir("sf0.001"), warehouse_root=out).count()
+    root = folder_with_ledger(spark, scratch, lambda g: g.withColumn(
+        "posting_date", F.when(F.col("line_id") == g.agg(F.min("line_id")).first()[0], "31/09/2026").otherwise(F.col("posting_date"))))
+    with pytest.raises(Exception, match="unreadable posting_date"):
+        warehouse.reclose_period(spark, root, "2026-09", warehouse_root=out)
+    assert warehouse.read_warehouse(spark, out, "fact_pnl").count() == before
+
+
+def test_reclose_empties_a_month_without_rows(spark, scratch):
+    out = fresh(scratch, "wh")
+    fact = warehouse.close_warehouse_build(spark, data_dir("sf0.001"), warehouse_root=out)
+    others = fact.where("period <> '2025-03'").count()
+    root = folder_with_ledger(spark, scratch, lambda g: g.where("NOT (posting_date LIKE '2025-03%' OR posting_date LIKE '%/3/2025' OR posting_date LIKE '%Mar-2025')"))
+    assert warehouse.reclose_period(spark, root, "2025-03", warehouse_root=out).count() == 0
+    assert warehouse.read_warehouse(spark, out, "fact_pnl").count() == others
+
+
+def test_rebuild_leaves_no_old_period(spark, scratch):
+    out = fresh(scratch, "wh")
+    warehouse.close_warehouse_build(spark, data_dir("sf0.001"), warehouse_root=out)
+    os.makedirs(os.path.join(out, "fact_pnl", "period=1999-01"))
+    fact = warehouse.read_warehouse(spark, out, "fact_pnl")
+    fact.where("period = '2026-09'").drop("period").write.mode("overwrite").parquet(os.path.join(out, "fact_pnl", "period=1999-01"))
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        again = warehouse.close_warehouse_build(spark, data_dir("sf0.001"), warehouse_root=out)
+        assert again.where("period = '1999-01'").count() == 0
+    finally:
+        spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
