@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from closekit import config
@@ -107,3 +107,37 @@ def ebit_by(fact: DataFrame, by: Sequence[str]) -> DataFrame:
     total = lambda s: F.coalesce(F.sum(F.when(F.col("scenario") == s, w)), F.lit(0)).cast(MONEY)
     return (fact.groupBy(*by).agg(total(config.ACTUAL).alias("ebit_actual"), total(config.BUDGET).alias("ebit_budget"))
             .withColumn("ebit_variance", (F.col("ebit_actual") - F.col("ebit_budget")).cast(MONEY)))
+
+
+def year_to_date(fact: DataFrame) -> DataFrame:
+    """Month, year-to-date and prior-year figures for every pairing of a period and a P&L group of the fact.
+
+    The fact is aggregated first; the pairings are then as few as report cells.  A month a year earlier is
+    found by its month number, so gaps between periods don't matter.
+    """
+    sums = fact.groupBy("period", "pnl_group").agg(
+        _scenario_sum(config.ACTUAL).alias("actual"), _scenario_sum(config.BUDGET).alias("budget"),
+        F.count_if(F.col("scenario") == config.ACTUAL).alias("actual_rows"))
+    # One row per period with its groups; each group then takes its place in every period.
+    by_period = sums.groupBy("period").agg(
+        F.map_from_entries(F.collect_list(F.struct("pnl_group", F.struct("actual", "budget")))).alias("groups"),
+        (F.sum("actual_rows") > 0).alias("has_actual"))
+    every = Window.partitionBy(F.lit(1)).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    names = F.array_distinct(F.flatten(F.collect_list(F.map_keys("groups")).over(every)))
+    cells = by_period.withColumn("names", names).select("period", "groups", "has_actual", F.explode("names").alias("pnl_group"))
+    value = lambda name: F.coalesce(F.try_element_at("groups", F.col("pnl_group"))[name], F.lit(0)).cast(MONEY)
+    year, month = F.substring("period", 1, 4).cast("int"), F.substring("period", 6, 2).cast("int")
+    cells = cells.select("period", "pnl_group", "has_actual", value("actual").alias("actual"), value("budget").alias("budget"),
+                         year.alias("year"), (year * 12 + month).alias("month"))
+    to_date = Window.partitionBy("pnl_group", "year").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
+    year_before = Window.partitionBy("pnl_group").orderBy("month").rangeBetween(-12, -12)
+    prior = F.max(F.when(F.col("has_actual"), F.col("actual"))).over(year_before)
+    return cells.withColumns({
+        "ytd_actual": F.sum("actual").over(to_date).cast(MONEY),
+        "ytd_budget": F.sum("budget").over(to_date).cast(MONEY),
+        "prior_actual": prior,
+    }).select(
+        "period", "pnl_group", "actual", "budget", "ytd_actual", "ytd_budget",
+        (F.col("ytd_actual") - F.col("ytd_budget")).cast(MONEY).alias("ytd_variance"),
+        variance_pct("ytd_actual", "ytd_budget").alias("ytd_var_pct"), "prior_actual",
+        F.when(F.col("has_actual"), variance_pct("actual", "prior_actual")).alias("yoy_pct"))

@@ -24,8 +24,8 @@ def run_close(spark: SparkSession, root: str, out_root: str, expected_rows: int
 
     The gate reads the written warehouse and raises QualityGateFailed after
     reporting all six checks, so no analysis, payload or verdict is written then.
-    Without expected_rows the gate checks the written fact against the Actual row
-    count the load reported.
+    Without expected_rows the gate checks the written fact against the ledger's
+    lines after copy removal, counted apart from the fact.
     """
     warehouse_root = os.path.join(out_root, "warehouse")
     build = build_warehouse(CloseModel.at(spark, root), close_period)
@@ -33,7 +33,7 @@ def run_close(spark: SparkSession, root: str, out_root: str, expected_rows: int
     print(close_log(build))
 
     if expected_rows is None:
-        expected_rows = build.profile["actual_rows"]
+        expected_rows = build.dedup_audit["rows_after"]
     model = WarehouseModel(CloseSources(spark, root), warehouse_root)
     close_quality_gate(spark, root, expected_rows, budget_year, fact=model.fact)
 
@@ -51,6 +51,6 @@ def run_close(spark: SparkSession, root: str, out_root: str, expected_rows: int
 def month_end_close_run(spark: SparkSession, root: str, expected_rows: int | None = None,
                         close_period: str = config.DEFAULT_CLOSE_PERIOD,
                         budget_year: int = config.DEFAULT_BUDGET_YEAR, out_root: str | None = None) -> DataFrame:
-    """Run the close end to end; expected_rows defaults to the Actual row count the load reports."""
+    """Run the close end to end; expected_rows defaults to the ledger lines left after copy removal."""
     out_root = out_root or job_folder(spark, "close")
     return run_close(spark, root, out_root, expected_rows, close_period, budget_year)

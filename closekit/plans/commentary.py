@@ -12,7 +12,9 @@ from closekit.functions.reporting import millions, pct_1dp
 from closekit.operators import bridge, guardrail, stores
 from closekit.plans.model import CloseModel
 from closekit.plans.reporting import headline_frame
-from closekit.plans.workspace import job_folder
+from closekit.plans.workspace import job_folder, stage_table
+from closekit.schemas import FIGURE
+from closekit.sources.files import read_payload_json
 from closekit.sources.tables import CloseSources
 
 VERDICT_COLUMNS = ["doc_id", "period", "numbers_found", "suspects", "passed"]
@@ -78,9 +80,61 @@ def payload_allowed_numbers(spark: SparkSession, root: str) -> DataFrame:
     return guardrail.allowed_numbers(guardrail.numeric_leaves(CloseSources(spark, root).payload_docs()))
 
 
+def payload_json_round_trip(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
+    """Publish the computed payload and list every number in the written documents, read as published ones are."""
+    out_path = out_path or os.path.join(job_folder(spark, "payload"), "variance_payload")
+    write_payload(build_payload(CloseModel.at(spark, root)), out_path)
+    return guardrail.numeric_leaves(read_payload_json(spark, out_path))
+
+
+# Headline figures of a payload, by their place in the document.
+HEADLINE_FIGURES = (
+    "revenue.actual_m", "revenue.budget_m", "revenue.var_m", "revenue.var_pct",
+    "gross_margin_pct.actual", "gross_margin_pct.budget",
+    "ebit.actual_m", "ebit.budget_m", "ebit.var_m", "ebit.var_pct",
+    "revenue_bridge.volume_effect_m", "revenue_bridge.price_effect_m",
+)
+
+
+def published_figures_restatement(spark: SparkSession, root: str) -> DataFrame:
+    """Each published headline figure beside its value from today's ledger; restated tells whether they differ.
+
+    A place that is missing or holds no number counts as null, on either side.
+    """
+    document = F.try_parse_json("payload")
+
+    def number(figure: str) -> F.Column:
+        node = F.try_variant_get(document, f"$.{figure}", "variant")
+        is_number = F.schema_of_variant(node).rlike("^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL)")
+        return F.when(is_number, F.try_variant_get(document, f"$.{figure}", FIGURE.simpleString()))
+
+    published = CloseSources(spark, root).payload_docs().select("period", F.inline(F.array(*[
+        F.struct(F.lit(f).alias("figure"), number(f).alias("published")) for f in HEADLINE_FIGURES])))
+    current = build_payload(CloseModel.at(spark, root)).select("period", F.inline(F.array(*[
+        F.struct(F.lit(f).alias("figure"), F.col(f).cast(FIGURE).alias("current")) for f in HEADLINE_FIGURES])))
+    return published.join(current, ["period", "figure"], "left").select(
+        "period", "figure", "published", "current",
+        (F.col("current") - F.col("published")).cast(FIGURE).alias("difference"),
+        (~F.col("current").eqNullSafe(F.col("published"))).alias("restated"))
+
+
+def published_allowed_sets(sources: CloseSources) -> DataFrame:
+    """Per period, the numbers its published payload allows a commentary to cite."""
+    return guardrail.allowed_sets(guardrail.allowed_numbers(guardrail.numeric_leaves(sources.payload_docs())))
+
+
 def published_verdicts(sources: CloseSources, tolerance=config.FIGURE_TOLERANCE) -> DataFrame:
-    allowed = guardrail.allowed_sets(guardrail.allowed_numbers(guardrail.numeric_leaves(sources.payload_docs())))
-    return guardrail.document_verdicts(sources.commentary(), allowed, tolerance)
+    return guardrail.document_verdicts(sources.commentary(), published_allowed_sets(sources), tolerance)
+
+
+def report_verdicts(verdicts: DataFrame, enforce: bool = False) -> DataFrame:
+    """Write the verdicts, report how many documents failed, and return them; enforce=True raises on a failure."""
+    verdicts = stage_table(verdicts, "verdicts")
+    failed, total = verdicts.agg(F.count_if(~F.col("passed")), F.count("*")).first()
+    print(f"[{'FAIL' if failed else 'PASS'}] {failed} of {total} commentary documents carry unsupported figures")
+    if enforce:
+        guardrail.enforce_verdicts(verdicts)
+    return verdicts
 
 
 def commentary_suspect_numbers(spark: SparkSession, root: str, tolerance=config.FIGURE_TOLERANCE) -> DataFrame:
@@ -92,13 +146,10 @@ def commentary_guardrail(spark: SparkSession, root: str, tolerance=config.FIGURE
                          enforce: bool = False) -> DataFrame:
     """A verdict for every commentary document against the published payload of its period.
 
-    With enforce=True the job raises CommentaryRejected when any document fails,
-    so a publishing step can stop on it; the verdicts stay readable either way.
+    Failures are reported.  With enforce=True the job also raises CommentaryRejected
+    when any document fails, so a publishing step can stop on it.
     """
-    verdicts = published_verdicts(CloseSources(spark, root), tolerance).select(*VERDICT_COLUMNS)
-    if enforce:
-        guardrail.enforce_verdicts(verdicts)
-    return verdicts
+    return report_verdicts(published_verdicts(CloseSources(spark, root), tolerance).select(*VERDICT_COLUMNS), enforce)
 
 
 def computed_verdicts(model: CloseModel, payload: DataFrame | None = None,

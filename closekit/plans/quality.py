@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from closekit import config, schemas
 from closekit.operators import quality
@@ -53,15 +53,20 @@ def close_quality_gate(spark: SparkSession, root: str, expected_rows: int | None
     model = CloseModel.at(spark, root, staged=fact is None)
     if expected_rows is None:
         expected_rows = expected_actual_rows(spark, root)
-    report = quality.quality_report(fact if fact is not None else model.fact, model.sources.volume_price(),
-                                    expected_rows, budget_year)
-    rows = report.orderBy("check_id").collect()
+    rows = run_checks(fact if fact is not None else model.fact, model.sources.volume_price(), expected_rows, budget_year)
+    return spark.createDataFrame(rows, quality_report_schema())
+
+
+def run_checks(fact: DataFrame, volume_price: DataFrame, expected_rows: int,
+               budget_year: int = config.DEFAULT_BUDGET_YEAR) -> list[Row]:
+    """Evaluate and report all six checks, then raise QualityGateFailed when any failed."""
+    rows = quality.quality_report(fact, volume_price, expected_rows, budget_year).orderBy("check_id").collect()
     for r in rows:
         print(f"[{'PASS' if r.passed else 'FAIL'}] {r.check_id}. {r.check} observed={r.observed}")
     failed = [r for r in rows if not r.passed]
     if failed:
         raise quality.QualityGateFailed([quality.CheckResult(r.check_id, r.check, r.passed, r.observed) for r in rows])
-    return spark.createDataFrame(rows, quality_report_schema())
+    return rows
 
 
 def quality_report_schema():

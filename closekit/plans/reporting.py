@@ -114,6 +114,17 @@ def revenue_bridge_by_category(spark: SparkSession, root: str) -> DataFrame:
     return bridge.bridge_by_category(CloseModel.at(spark, root).bridge_effects)
 
 
+def pnl_year_to_date(spark: SparkSession, root: str) -> DataFrame:
+    """Month and year-to-date figures of every period and P&L group, beside the same month a year earlier."""
+    return pivots.year_to_date(CloseModel.at(spark, root).fact)
+
+
+def store_variance_restated(spark: SparkSession, root: str) -> DataFrame:
+    """Ledger against point-of-sale revenue per store, and stores ranked by point-of-sale revenue against budget."""
+    model = CloseModel.at(spark, root)
+    return stores.restated_variance(model.revenue_fact, model.sources.volume_price())
+
+
 def headline_frame(model: CloseModel) -> DataFrame:
     """revenue_kpi, gross margin and EBIT of every fact period side by side."""
     return pivots.headline_figures(model.headline)

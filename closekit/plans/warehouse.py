@@ -50,6 +50,9 @@ class WarehouseBuild:
 def write_warehouse(tables: dict[str, DataFrame], root: str) -> None:
     """Overwrite the four tables under root; the fact is partitioned by period."""
     for name, df in tables.items():
+        if name == "fact_pnl":
+            # Gather a period's rows first, so files don't multiply by tasks and periods; large periods are split.
+            df = df.hint("rebalance", "period")
         # Static, whatever the session says: periods of an earlier build must not survive.
         writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
         if name == "fact_pnl":
@@ -71,9 +74,11 @@ def build_warehouse(model: CloseModel, close_period: str = config.DEFAULT_CLOSE_
     parse (raised while the fact is materialised), or the latest Actual period
     is not the close period.
     """
-    conflicts = mapping.chart_conflicts(model.sources.coa_accounts()).limit(20).collect()
+    found = mapping.chart_conflicts(model.sources.coa_accounts())
+    conflicts = found.limit(20).collect()
     if conflicts:
-        raise CloseBuildFailed("conflicting chart of accounts rows for: " + ", ".join(r.account for r in conflicts))
+        raise CloseBuildFailed(f"conflicting chart of accounts rows for {found.count()} accounts, among them: "
+                               + ", ".join(r.account for r in conflicts))
     try:
         fact = stage_table(model.fact, "staged-fact")
     except Exception as exc:
@@ -100,9 +105,8 @@ def build_warehouse(model: CloseModel, close_period: str = config.DEFAULT_CLOSE_
     if profile["latest_period"] != close_period:
         raise CloseBuildFailed(f"latest Actual period is {profile['latest_period']}, expected {close_period}")
     unmapped = {"rows": stats["unmapped_rows"], "accounts": stats["unmapped_accounts"]}
-    # Every deduplicated line is one Actual row, so the audit needs only the raw count besides the profile.
-    before = model.raw_ledger.count()
-    audit = {"rows_before": before, "rows_after": profile["actual_rows"], "removed": before - profile["actual_rows"]}
+    # Counted from the ledger, not from the fact, so that a line lost on the way shows.
+    audit = ledger.dedup_audit(model.raw_ledger).first().asDict()
     lookup = model.lookup
     missing = dimensions.missing_accounts(fact, lookup)
     return WarehouseBuild(

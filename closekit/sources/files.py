@@ -21,9 +21,10 @@ def read_ledger_csv(spark: SparkSession, path: str) -> DataFrame:
     """Raw ledger CSV extracts (header row), every column read as text so the dirt stays intact.
 
     line_id and extracted_at are then typed; null tokens in the text columns become nulls.
-    Spark's CSV reader would otherwise keep 'N/A' and friends as text.
+    Spark's CSV reader would otherwise keep 'N/A' and friends as text.  A header in another order fails the
+    read; closekit.sources.close_files takes columns by name.
     """
-    raw = (spark.read.schema(LEDGER_CSV).option("header", True).option("mode", "FAILFAST")
+    raw = (spark.read.schema(LEDGER_CSV).option("header", True).option("enforceSchema", False).option("mode", "FAILFAST")
            .option("nullValue", None).option("emptyValue", "").option("multiLine", True).csv(path))
     typed = raw.withColumns({
         "line_id": F.col("line_id").cast("bigint"),
@@ -34,7 +35,8 @@ def read_ledger_csv(spark: SparkSession, path: str) -> DataFrame:
 
 def read_volume_price_csv(spark: SparkSession, path: str) -> DataFrame:
     """Point-of-sale volume/price CSV with its declared schema; a value that does not fit fails the load."""
-    return spark.read.schema(schemas.VOLUME_PRICE).option("header", True).option("mode", "FAILFAST").csv(path)
+    return (spark.read.schema(schemas.VOLUME_PRICE).option("header", True).option("enforceSchema", False)
+            .option("mode", "FAILFAST").csv(path))
 
 
 def read_payload_json(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:

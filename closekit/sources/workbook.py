@@ -1,11 +1,8 @@
-"""Named sheets of spreadsheet workbooks (.xlsx) in a folder, read into tables.
-
-Each workbook is one file, so one task reads it: a small per-file step unzips
-the workbook and lists the cells of the named sheet (row, column, text), with
-shared strings and inline strings resolved.  Everything after that is Spark:
-the first row gives the column names, cells are keyed by them per row and cast
-to the declared schema.  Files are spread over tasks, so a folder of many
-workbooks reads in parallel.
+"""Named sheets of spreadsheet workbooks (.xlsx), read into tables.
+
+Each workbook is one file, so one task reads it: a small per-file step unzips the workbook once and gives
+every row of the wanted sheets as a map from header to text.  Everything after that is Spark.  Files are
+spread over tasks, so many workbooks read in parallel.
 """
 
 from __future__ import annotations
@@ -13,76 +10,86 @@ from __future__ import annotations
 import io
 import posixpath
 import re
-import zipfile
 import xml.etree.ElementTree as ET
-from collections.abc import Iterator
+import zipfile
+from collections.abc import Iterator, Mapping, Sequence
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-CELLS = T.StructType([
-    T.StructField("workbook", T.StringType()),
-    T.StructField("sheet", T.StringType()),
-    T.StructField("row", T.IntegerType()),
-    T.StructField("col", T.IntegerType()),
-    T.StructField("value", T.StringType()),
-])
-
 # Day zero of spreadsheet serial dates (the 1900 date system).
 SERIAL_DATE_EPOCH = "1899-12-30"
 
+_NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main"}
+_TEXT = f"{{{_NS['m']}}}t"
+_REL_ID = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}id"
+
+
+class MissingColumns(ValueError):
+    """A file or sheet lacks a column that its reader needs."""
+
+
+def _joined_text(element: ET.Element) -> str:
+    return "".join(t.text or "" for t in element.iter(_TEXT))
+
+
+def _rows_of_sheet(root: ET.Element, shared: list[str]) -> Iterator[tuple[int, dict[str, str]]]:
+    """(row number, {column letters: text}) of each row with a value."""
+    for row in root.iterfind("m:sheetData/m:row", _NS):
+        cells = {}
+        for c in row.iterfind("m:c", _NS):
+            v = c.find("m:v", _NS)
+            if c.get("t") == "inlineStr":
+                value = _joined_text(c)
+            elif v is None or v.text is None:
+                continue
+            else:
+                value = shared[int(v.text)] if c.get("t") == "s" else v.text
+            cells[re.match("[A-Z]+", c.get("r")).group()] = value
+        if cells:
+            yield int(row.get("r")), cells
+
+
+def workbook_rows(content: bytes, sheets: Mapping[str, Sequence[str]]) -> Iterator[tuple[str, int, dict[str, str | None]]]:
+    """(sheet, row, {header: text or None}) below the header row of each wanted sheet that the workbook has."""
+    with zipfile.ZipFile(io.BytesIO(content)) as z:
+        targets = {r.get("Id"): r.get("Target") for r in ET.fromstring(z.read("xl/_rels/workbook.xml.rels"))}
+        shared = []
+        if "xl/sharedStrings.xml" in z.namelist():
+            shared = [_joined_text(si) for si in ET.fromstring(z.read("xl/sharedStrings.xml")).iterfind("m:si", _NS)]
+        for sheet in ET.fromstring(z.read("xl/workbook.xml")).iterfind("m:sheets/m:sheet", _NS):
+            name = sheet.get("name")
+            if name not in sheets:
+                continue
+            target = posixpath.join("/xl", targets[sheet.get(_REL_ID)]).lstrip("/")
+            rows = _rows_of_sheet(ET.fromstring(z.read(target)), shared)
+            headers = next(rows, (1, {}))[1]
+            missing = [c for c in sheets[name] if c not in headers.values()]
+            if missing:
+                raise MissingColumns(f"sheet {name} lacks the columns {missing}")
+            for number, cells in rows:
+                yield name, number, {header: cells.get(column) for column, header in headers.items()}
+
+
+def sheet_rows(workbooks: DataFrame, sheets: Mapping[str, Sequence[str]]) -> DataFrame:
+    """(workbook, sheet, row, cells) of the named sheets in workbooks (path, content), each unzipped once.
+
+    sheets maps a sheet's name to the columns it must have; a workbook without the sheet adds no rows.
+    Blank cells are null values in the map of their row.
+    """
+    kinds = {"workbook": pa.string(), "sheet": pa.string(), "row": pa.int32(), "cells": pa.map_(pa.string(), pa.string())}
 
-def read_workbook_cells(spark: SparkSession, folder: str, sheet: str) -> DataFrame:
-    """(workbook, sheet, row, col, value) for every non-empty cell of the named sheet in each .xlsx file."""
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").load(folder).select("path", "content")
-
-    def cells(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        ns = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main"}
-        rel_ns = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}id"
-        ref = re.compile(r"([A-Z]+)(\d+)")
-
-        def col_number(letters: str) -> int:
-            n = 0
-            for ch in letters:
-                n = n * 26 + ord(ch) - 64
-            return n
-
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out = []
-            for path, content in zip(batch["path"], batch["content"]):
-                with zipfile.ZipFile(io.BytesIO(content)) as z:
-                    book = ET.fromstring(z.read("xl/workbook.xml"))
-                    rels = ET.fromstring(z.read("xl/_rels/workbook.xml.rels"))
-                    targets = {r.get("Id"): r.get("Target") for r in rels}
-                    target = next((targets[s.get(rel_ns)] for s in book.iterfind("m:sheets/m:sheet", ns)
-                                   if s.get("name") == sheet), None)
-                    if target is None:
-                        continue
-                    target = target.lstrip("/")
-                    target = target if target.startswith("xl/") else posixpath.join("xl", target)
-                    shared = []
-                    if "xl/sharedStrings.xml" in z.namelist():
-                        for si in ET.fromstring(z.read("xl/sharedStrings.xml")).iterfind("m:si", ns):
-                            shared.append("".join(t.text or "" for t in si.iter(f"{{{ns['m']}}}t")))
-                    root = ET.fromstring(z.read(target))
-                    for c in root.iterfind("m:sheetData/m:row/m:c", ns):
-                        m = ref.match(c.get("r", ""))
-                        if not m:
-                            continue
-                        kind = c.get("t")
-                        if kind == "inlineStr":
-                            value = "".join(t.text or "" for t in c.iter(f"{{{ns['m']}}}t"))
-                        else:
-                            v = c.find("m:v", ns)
-                            if v is None or v.text is None:
-                                continue
-                            value = shared[int(v.text)] if kind == "s" else v.text
-                        out.append((path, sheet, int(m.group(2)), col_number(m.group(1)), value))
-            yield pd.DataFrame(out, columns=[f.name for f in CELLS.fields])
-
-    return files.mapInPandas(cells, CELLS)
+            for path, content in zip(batch.column(0).to_pylist(), batch.column(1)):
+                rows = [(path, sheet, row, list(cells.items())) for sheet, row, cells in workbook_rows(content.as_py(), sheets)]
+                if rows:
+                    yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds.values())], list(kinds))
+
+    return workbooks.select("path", "content").mapInArrow(
+        read, "workbook string, sheet string, row int, cells map<string,string>")
 
 
 def _cast(value: F.Column, dtype: T.DataType) -> F.Column:
@@ -92,22 +99,24 @@ def _cast(value: F.Column, dtype: T.DataType) -> F.Column:
                       ).otherwise(F.try_to_date(value, "yyyy-MM-dd"))
     if isinstance(dtype, (T.LongType, T.IntegerType, T.ShortType)):
         # Integers may be stored as '12' or '12.0'.
-        return value.try_cast("decimal(38,6)").cast(dtype)
-    return value.try_cast(dtype)
+        return value.cast("decimal(38,6)").cast(dtype)
+    return value.cast(dtype)
 
 
-def read_workbook_sheet(spark: SparkSession, folder: str, sheet: str, schema: T.StructType | None = None) -> DataFrame:
-    """The named sheet of every workbook in folder as one table, columns named by the first row.
+def sheet_table(rows: DataFrame, sheet: str, schema: T.StructType | None = None) -> DataFrame:
+    """One sheet of sheet_rows() as a table over all workbooks, columns named by the headers.
 
-    With a schema, its fields are taken by name and cast (spreadsheet serial
-    numbers become dates for DATE fields); without one, every header becomes a
-    text column.  A header missing from a workbook gives nulls for that column.
+    With a schema, its fields are taken by name and cast (spreadsheet serial numbers become dates for DATE
+    fields); without one, every header becomes a text column.  A header that a workbook lacks gives nulls.
     """
-    cells = read_workbook_cells(spark, folder, sheet)
-    headers = cells.where(F.col("row") == 1).select("workbook", "col", F.col("value").alias("header"))
-    body = cells.where(F.col("row") > 1).join(headers, ["workbook", "col"], "inner")
-    rows = body.groupBy("workbook", "row").agg(F.map_from_entries(F.collect_list(F.struct("header", "value"))).alias("cells"))
+    own = rows.where(F.col("sheet") == sheet)
     if schema is None:
-        names = [r.header for r in headers.select("header").distinct().orderBy("header").collect()]
-        schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
-    return rows.select(*[_cast(F.col("cells")[f.name], f.dataType).alias(f.name) for f in schema.fields])
+        names = own.select(F.explode(F.map_keys("cells")).alias("name")).distinct().orderBy("name").collect()
+        schema = T.StructType([T.StructField(r["name"], T.StringType()) for r in names])
+    return own.select(*[_cast(F.col("cells")[f.name], f.dataType).alias(f.name) for f in schema.fields])
+
+
+def read_workbook_sheet(spark: SparkSession, folder: str, sheet: str, schema: T.StructType | None = None) -> DataFrame:
+    """The named sheet of every .xlsx file in folder as one table; see sheet_table."""
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").load(folder)
+    return sheet_table(sheet_rows(files, {sheet: schema.fieldNames() if schema else ()}), sheet, schema)
