@@ -95,6 +95,3 @@ CODE_PATTERN = r"\b(ST|HQ)-\d{1,3}\b"
 DATE_PATTERN = r"\b\d{1,2}/\d{4}\b|\btháng\s+\d{1,2}\b"  # case-insensitive
 YEAR_PATTERN = r"\b(19|20)\d{2}\b"
 NUMBER_PATTERN = r"-?\d{1,3}(?:\.\d{3})*(?:,\d+)?%?"
-
-# Largest dimension that a lookup join broadcasts; beyond it the join shuffles.
-BROADCAST_ROW_LIMIT = 200_000

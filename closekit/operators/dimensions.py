@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from closekit import config, schemas
 from closekit.functions.calendar import calendar_attributes, group_order
-from closekit.operators.lookup import broadcast_if_small
 from closekit.operators.numbering import number_in_order
 
 
@@ -18,7 +17,7 @@ def missing_accounts(fact: DataFrame, lookup: DataFrame) -> DataFrame:
     shuffle tiny) before the anti-join with the chart.
     """
     used = fact.select("account").where(F.col("account").isNotNull()).distinct()
-    return used.join(broadcast_if_small(lookup).select("account"), "account", "left_anti")
+    return used.join(lookup.select("account"), "account", "left_anti")
 
 
 def number_missing_accounts(missing: DataFrame, lookup: DataFrame) -> DataFrame:

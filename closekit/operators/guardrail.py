@@ -2,8 +2,9 @@
 
 Per document the work is a bounded inner loop: its figures against the allowed
 values of its own period, which come from one payload document.  The allowed
-sets are attached with a broadcast lookup on period, so no shuffle of the
-commentary happens and a period holding most documents causes no skew.
+sets are read from a written table, so Spark knows their size and broadcasts them
+when they are small: then the commentary is not shuffled and a period holding most
+documents causes no skew.
 """
 
 from __future__ import annotations
@@ -14,7 +15,6 @@ from pyspark.sql import types as T
 
 from closekit import config
 from closekit.functions.figures import extract_figure_tokens, figure_values, parse_vn_number
-from closekit.operators.lookup import broadcast_if_small
 from closekit.schemas import FIGURE
 
 _NUMERIC_LEAVES_SQL = """
@@ -75,7 +75,7 @@ def document_verdicts(docs: DataFrame, allowed_by_period: DataFrame,
     null period or no payload has every figure suspect; a null figure is always suspect.
     """
     tol = F.lit(tolerance).cast(FIGURE)
-    joined = docs.join(broadcast_if_small(allowed_by_period), "period", "left")
+    joined = docs.join(allowed_by_period, "period", "left")
     values = figure_values("text")
     supported = lambda v: F.exists(F.col("allowed"), lambda a: F.abs(v - a) <= tol)
     suspects = F.filter(values, lambda v: v.isNull() | F.col("allowed").isNull() | ~supported(v))

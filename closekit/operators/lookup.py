@@ -1,8 +1,7 @@
-"""Lookup joins against dimension-sized tables.
+"""Lookup joins against dimension tables.
 
-A side is broadcast only after a bounded row count proves it small; a larger
-side falls back to the planner's shuffle join, so a dimension that outgrows
-the limit degrades to a slower plan instead of exhausting executor memory.
+Dimensions are files or small aggregates of files, so Spark knows their size in bytes: it broadcasts them below
+spark.sql.autoBroadcastJoinThreshold and shuffles beyond it.  No job runs while the plan is built.
 """
 
 from __future__ import annotations
@@ -10,59 +9,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from closekit import config
-
-
-# Size verdicts by plan and input files, kept for a few minutes: the same dimension is
-# counted once per job, and a later job over grown data counts it again.
-_VERDICTS: dict[tuple, tuple[float, bool]] = {}
-VERDICT_SECONDS = 600
-
-
-def bounded_rows(df: DataFrame, limit: int) -> int:
-    """Row count of df, reading at most limit + 1 rows."""
-    return df.limit(limit + 1).count()
-
-
-def is_small(df: DataFrame, max_rows: int = config.BROADCAST_ROW_LIMIT) -> bool:
-    """True when df holds at most max_rows rows; remembered briefly by plan and input files.
-
-    The verdict is also kept on the DataFrame object itself, so checking the
-    same dimension again costs nothing.
-    """
-    import time
-    now = time.monotonic()
-    mine = getattr(df, "_closekit_size_verdict", None)
-    if mine is not None and mine[1] == max_rows and now - mine[0] <= VERDICT_SECONDS:
-        return mine[2]
-    key = (df.semanticHash(), tuple(sorted(df.inputFiles())), max_rows)
-    seen = _VERDICTS.get(key)
-    if seen is None or now - seen[0] > VERDICT_SECONDS:
-        seen = (now, bounded_rows(df, max_rows) <= max_rows)
-        _VERDICTS[key] = seen
-    try:
-        df._closekit_size_verdict = (seen[0], max_rows, seen[1])
-    except AttributeError:
-        pass
-    return seen[1]
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = config.BROADCAST_ROW_LIMIT) -> DataFrame:
-    """df with a broadcast hint when it holds at most max_rows rows, else df unchanged."""
-    return F.broadcast(df) if is_small(df, max_rows) else df
 
 
 def lookup_join(df: DataFrame, dim: DataFrame, on: str | Sequence[str], how: str = "left",
-                max_rows: int = config.BROADCAST_ROW_LIMIT, columns: Sequence[str] | None = None) -> DataFrame:
-    """Equi-join df with a dimension; null keys match nothing and no df row is dropped by a left join.
-
-    The size check runs on dim itself and the broadcast hint carries through the
-    optional column selection, so one dimension is counted once however many
-    projections of it are joined.
-    """
-    side = broadcast_if_small(dim, max_rows)
-    if columns is not None:
-        side = side.select(*columns)
-    return df.join(side, on=on, how=how)
+                columns: Sequence[str] | None = None) -> DataFrame:
+    """Equi-join df with chosen columns of a dimension; null keys match nothing and a left join drops no df row."""
+    return df.join(dim if columns is None else dim.select(*columns), on=on, how=how)

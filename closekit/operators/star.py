@@ -11,9 +11,6 @@ from closekit.functions.reporting import weighted_amount
 from closekit.operators.lookup import lookup_join
 from closekit.schemas import MONEY
 
-STAR_COLUMNS = ["period", "year", "quarter", "cost_center", "store_name", "region", "format", "account",
-                "pnl_group", "sub_group", "group_order", "scenario", "amount"]
-
 
 def star_fact_view(fact: DataFrame, lookup: DataFrame, dim_costcenter: DataFrame) -> DataFrame:
     """Each fact row with store, region, format, hierarchy and calendar attributes; none is dropped.
@@ -24,7 +21,7 @@ def star_fact_view(fact: DataFrame, lookup: DataFrame, dim_costcenter: DataFrame
     computed from the fact itself: a chart match gives the chart's sub_group and
     group order, an unmatched non-null account its own name and UNMAPPED's order,
     and a period its calendar fields.  Only the chart and the cost-centre
-    dimension are joined, both as checked broadcasts.
+    dimension are joined.
     """
     chart = ["account", F.col("sub_group").alias("_sub"), F.col("pnl_group").alias("_chart_group"),
              F.lit(True).alias("_in_chart")]
@@ -45,15 +42,6 @@ def star_fact_view(fact: DataFrame, lookup: DataFrame, dim_costcenter: DataFrame
     )
 
 
-def star_join(fact: DataFrame, dim_account: DataFrame, dim_costcenter: DataFrame, dim_date: DataFrame) -> DataFrame:
-    """The star view over stored dimension tables, each joined as a checked broadcast lookup."""
-    acct = dim_account.select("account", "sub_group", "group_order")
-    cc = dim_costcenter.select("cost_center", "store_name", "region", "format")
-    cal = dim_date.select("period", "year", "quarter")
-    joined = lookup_join(lookup_join(lookup_join(fact, acct, "account"), cc, "cost_center"), cal, "period")
-    return joined.select(*STAR_COLUMNS)
-
-
 def ebit_by_region_quarter(star: DataFrame) -> DataFrame:
     """Actual EBIT per (year, quarter, region); region is null for cost centres without a dimension row."""
     actual = star.where(F.col("scenario") == config.ACTUAL)

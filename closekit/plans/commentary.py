@@ -120,7 +120,8 @@ def published_figures_restatement(spark: SparkSession, root: str) -> DataFrame:
 
 def published_allowed_sets(sources: CloseSources) -> DataFrame:
     """Per period, the numbers its published payload allows a commentary to cite."""
-    return guardrail.allowed_sets(guardrail.allowed_numbers(guardrail.numeric_leaves(sources.payload_docs())))
+    return stage_table(guardrail.allowed_sets(guardrail.allowed_numbers(guardrail.numeric_leaves(sources.payload_docs()))),
+                       "allowed-numbers")
 
 
 def published_verdicts(sources: CloseSources, tolerance=config.FIGURE_TOLERANCE) -> DataFrame:
@@ -156,7 +157,8 @@ def computed_verdicts(model: CloseModel, payload: DataFrame | None = None,
                       tolerance=config.FIGURE_TOLERANCE) -> DataFrame:
     """Verdicts of every commentary document against the payload computed from this close's data."""
     payload = payload if payload is not None else build_payload(model)
-    allowed = guardrail.allowed_sets(guardrail.allowed_numbers(guardrail.payload_struct_values(payload)))
+    allowed = stage_table(guardrail.allowed_sets(guardrail.allowed_numbers(guardrail.payload_struct_values(payload))),
+                          "allowed-numbers")
     return guardrail.document_verdicts(model.sources.commentary(), allowed, tolerance).select(*VERDICT_COLUMNS)
 
 

@@ -88,7 +88,7 @@ class CloseModel:
 
         A line's group depends only on its account name, which is part of the copy
         key, so keeping the raw lines whose normalised account maps to one of the
-        groups (a broadcast semi-join with the chart) before the copy-removal
+        groups (a semi-join with the chart) before the copy-removal
         shuffle gives the same rows while moving only those lines.  For groups
         reached only through the chart (not UNMAPPED) this equals filtering the
         fact after the build.
@@ -96,10 +96,9 @@ class CloseModel:
         from pyspark.sql import functions as F
         from closekit import config
         from closekit.functions.cleaning import normalize_account
-        from closekit.operators.lookup import broadcast_if_small
         if config.UNMAPPED in groups:
             return self.fact.where(F.col("pnl_group").isin(list(groups)))
-        accounts = broadcast_if_small(self.lookup).where(F.col("pnl_group").isin(list(groups))).select("account")
+        accounts = self.lookup.where(F.col("pnl_group").isin(list(groups))).select("account")
         raw = self.raw_ledger.withColumn("account", normalize_account("account_name"))
         raw = raw.join(accounts, "account", "left_semi").drop("account")
         clean = ledger.clean_ledger(ledger.dedup_ledger(raw), strict=True)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from closekit import config, schemas
 from closekit.operators import guardrail
 from closekit.plans.commentary import VERDICT_COLUMNS
-from closekit.plans.workspace import job_folder
+from closekit.plans.workspace import job_folder, stage_table
 from closekit.sources.tables import read_table, stream_glob, table_path
 
 
@@ -28,7 +28,8 @@ def start_guardrail(spark: SparkSession, source: str, payload_docs: DataFrame, v
     reader = spark.readStream.schema(schemas.COMMENTARY)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    allowed = guardrail.allowed_sets(guardrail.allowed_numbers(guardrail.numeric_leaves(payload_docs)))
+    allowed = stage_table(guardrail.allowed_sets(guardrail.allowed_numbers(guardrail.numeric_leaves(payload_docs))),
+                          "allowed-numbers")
     verdicts = guardrail.document_verdicts(reader.parquet(source), allowed, tolerance).select(*VERDICT_COLUMNS)
     writer = verdicts.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

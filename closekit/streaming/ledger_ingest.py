@@ -1,30 +1,27 @@
 """Continuous ledger ingest: copies removed against everything loaded before, fact kept current.
 
-Ledger extract files are read as a stream.  Lines are grouped by the copy key
-(every raw text column) in a stateful operator whose state remembers the line
-already loaded for that key, without a time limit, because a re-sent copy can
-arrive months later.  The first batch that sees a key emits its lowest line_id;
-later copies emit nothing.  Extracts are read in extracted_at order and a copy
-is always extracted after its original, so the kept line is the lowest line_id.
-
-The surviving lines are cleaned and mapped exactly like the batch load and
-appended to the fact through Spark's file sink, partitioned by period.  The sink
-commits each micro-batch in its metadata log and the checkpoint holds offsets
-and state, so a stop and restart at any point neither loses nor repeats a row.
+Ledger extract files are read as a stream.  A re-sent copy can arrive months later and in any order, but it has
+the posting date of its original, so a batch need only be compared with the stored lines of its own periods.
+Those periods are written anew from the lines left after copy removal, so a later copy with a lower line_id
+takes the place of the one loaded before.
+
+Below the ingest folder, lines (raw) and fact (cleaned and mapped) hold one version of a period for each batch
+that touched it, and versions lists them.  A batch is listed last, after its rows are written.  Readers take the
+latest listed version of each period; a batch that stopped half-way is written over when it runs again, and a
+listed one is passed over.  So a stop and restart at any point neither loses nor repeats a row.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from closekit import schemas
-from closekit.operators.ledger import DEDUP_KEY, clean_ledger
+from closekit.functions.cleaning import parse_posting_date, to_period
+from closekit.operators.ledger import clean_ledger, dedup_ledger
 from closekit.operators.mapping import actual_fact_rows, chart_lookup
 from closekit.plans.workspace import job_folder
 from closekit.sources.tables import null_token_ledger, read_table, stream_glob, table_path
@@ -39,61 +36,83 @@ FACT_ROWS = T.StructType([
     T.StructField("scenario", T.StringType()),
 ])
 
-_STATE = T.StructType([T.StructField("line_id", T.LongType())])
+_VERSION = T.StructType([T.StructField("period", T.StringType()), T.StructField("batch", T.LongType())])
+_STORED = {
+    "lines": T.StructType([*schemas.GL_LINES.fields, *_VERSION.fields]),
+    "fact": T.StructType([*FACT_ROWS.fields, _VERSION["batch"]]),
+    "versions": _VERSION,
+}
 
 
-def first_copies(raw_stream: DataFrame) -> DataFrame:
-    """Streaming copy removal over the whole stream; null tokens are nulled before comparing.
+def _write(df: DataFrame, folder: str, table: str, mode: str = "overwrite") -> None:
+    """Write the versions of periods that df holds, in place of what an interrupted run of the same batch left."""
+    partitions = ["batch"] if table == "versions" else ["period", "batch"]
+    (df.write.mode(mode).option("partitionOverwriteMode", "dynamic").partitionBy(*partitions)
+     .parquet(os.path.join(folder, table)))
+
+
+def _read(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    return spark.read.schema(_STORED[table]).parquet(os.path.join(folder, table))
+
+
+def _latest(spark: SparkSession, folder: str) -> DataFrame:
+    """The latest listed version of each period: one row per month loaded."""
+    return _read(spark, folder, "versions").groupBy("period").agg(F.max("batch").alias("batch"))
 
-    The state function is defined here so it is shipped to the Python workers by
-    value; it needs only pandas there.
-    """
 
-    def keep_first_copy(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        # Emit the lowest line_id of a copy key the first time the key is seen; later copies emit nothing.
-        lines = pd.concat(list(batches), ignore_index=True)
-        if state.exists or lines.empty:
-            return
-        first = lines.loc[[lines["line_id"].idxmin()]]
-        state.update((int(first["line_id"].iloc[0]),))
-        yield first
+def _of_versions(rows: DataFrame, versions: DataFrame) -> DataFrame:
+    same = rows["period"].eqNullSafe(versions["period"]) & (rows["batch"] == versions["batch"])
+    return rows.join(versions, same, "left_semi")
 
-    return null_token_ledger(raw_stream).groupBy(*DEDUP_KEY).applyInPandasWithState(
-        keep_first_copy, schemas.GL_LINES, _STATE, "append", GroupStateTimeout.NoTimeout)
 
+def merge_batch(spark: SparkSession, arrived: DataFrame, number: int, coa: DataFrame, folder: str) -> None:
+    """Merge newly arrived raw lines into the stored lines and the fact; a batch already listed changes nothing."""
+    if not _read(spark, folder, "versions").where(F.col("batch") == number).isEmpty():
+        return
+    arrived = null_token_ledger(arrived)
+    period = to_period(parse_posting_date("posting_date"))
+    touched = arrived.select(period.alias("touched")).distinct()
+    latest = _latest(spark, folder)
+    latest = latest.join(touched, latest["period"].eqNullSafe(touched["touched"]), "left_semi")
+    stored = _of_versions(_read(spark, folder, "lines"), latest).select(*arrived.columns)
+    lines = dedup_ledger(stored.unionByName(arrived)).withColumns({"period": period, "batch": F.lit(number).cast("bigint")})
+    _write(lines.hint("rebalance", "period"), folder, "lines")
 
-def start_ingest(spark: SparkSession, source: str, coa: DataFrame, fact_path: str, checkpoint: str,
+    merged = _read(spark, folder, "lines").where(F.col("batch") == number)
+    fact = actual_fact_rows(clean_ledger(merged, strict=True), chart_lookup(coa))
+    _write(fact.withColumn("batch", F.lit(number).cast("bigint")), folder, "fact")
+    _write(merged.select("period", "batch").distinct().coalesce(1), folder, "versions")
+
+
+def start_ingest(spark: SparkSession, source: str, coa: DataFrame, folder: str, checkpoint: str,
                  files_per_trigger: int | None = None, available_now: bool = True):
-    """Start the ingest query from ledger extract files under source into fact_path; returns the query.
+    """Start the ingest query from ledger extract files under source into folder; returns the query.
 
-    The file source takes extracts in modification-time order, so extracts must
-    land in the folder in the order they were extracted.
+    Extracts may arrive in any order.  A folder and its checkpoint belong together: start a new one with a new one.
     """
+    for table, schema in _STORED.items():
+        _write(spark.createDataFrame([], schema), folder, table, mode="ignore")
     reader = spark.readStream.schema(schemas.GL_LINES)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    lines = first_copies(reader.parquet(source))
-    fact = actual_fact_rows(clean_ledger(lines, strict=True), chart_lookup(coa))
-    writer = (fact.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
-              .partitionBy("period"))
+    writer = (reader.parquet(source).writeStream.option("checkpointLocation", checkpoint)
+              .foreachBatch(lambda arrived, number: merge_batch(spark, arrived, number, coa, folder)))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start(fact_path)
+    return writer.start()
 
 
-def read_ingested(spark: SparkSession, fact_path: str) -> DataFrame:
-    """The Actual fact rows committed by the ingest so far (only committed files are read)."""
-    return spark.read.schema(FACT_ROWS).parquet(fact_path).select(*FACT_ROWS.fieldNames())
+def read_ingested(spark: SparkSession, folder: str) -> DataFrame:
+    """The Actual fact rows of all lines loaded so far."""
+    return _of_versions(_read(spark, folder, "fact"), _latest(spark, folder)).select(*FACT_ROWS.fieldNames())
 
 
 def incremental_ledger_ingest(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """Ingest the ledger extract of root as a stream until caught up; returns the Actual fact rows loaded."""
     out_root = out_root or job_folder(spark, "ingest")
+    folder = os.path.join(out_root, "ledger")
     query = start_ingest(spark, stream_glob(table_path(root, "gl_lines")), read_table(spark, root, "coa_accounts"),
-                         os.path.join(out_root, "fact_actual"), os.path.join(out_root, "_checkpoint"))
+                         folder, os.path.join(out_root, "_checkpoint"))
     query.awaitTermination()
     if query.exception():
         raise query.exception()
-    return read_ingested(spark, os.path.join(out_root, "fact_actual"))
-
-
-__all__ = ["incremental_ledger_ingest", "start_ingest", "read_ingested", "first_copies"]
+    return read_ingested(spark, folder)

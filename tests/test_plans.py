@@ -24,7 +24,7 @@ def plan_of(df) -> str:
 
 
 @pytest.mark.parametrize("job", [ledger.actual_fact_rows, reporting.pnl_statement, reporting.store_variance_ranking,
-                                 reporting.revenue_bridge, warehouse.star_fact_view, commentary.commentary_guardrail,
+                                 reporting.revenue_bridge, warehouse.star_fact_view, commentary.commentary_suspect_numbers,
                                  commentary.payload_allowed_numbers])
 def test_batch_jobs_run_without_python(spark, job):
     plan = plan_of(job(spark, data_dir("sf0.001")))
@@ -32,7 +32,7 @@ def test_batch_jobs_run_without_python(spark, job):
 
 
 @pytest.mark.parametrize("job", [ledger.actual_fact_rows, warehouse.star_fact_view, reporting.store_revenue_variance,
-                                 commentary.commentary_guardrail])
+                                 commentary.commentary_suspect_numbers])
 def test_lookups_are_broadcast(spark, job):
     plan = plan_of(job(spark, data_dir("sf0.001")))
     assert "BroadcastHashJoin" in plan

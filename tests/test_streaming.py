@@ -6,6 +6,9 @@ import os
 import shutil
 import tempfile
 
+import pytest
+from pyspark.sql import functions as F
+
 from closekit.plans import commentary, ledger
 from closekit.sources.tables import read_table
 from closekit.streaming import commentary_stream, ledger_ingest
@@ -36,7 +39,8 @@ def _run(query):
 def test_ingest_equals_batch_load_across_restart(spark, scratch):
     root = data_dir("sf0.001")
     work = tempfile.mkdtemp(prefix="ingest-", dir=scratch)
-    files = _split(spark, read_table(spark, root, "gl_lines"), "extracted_at", 4, work)
+    # The latest extracts arrive first, so originals replace copies that were loaded before them.
+    files = _split(spark, read_table(spark, root, "gl_lines"), "line_id", 4, work)[::-1]
     source = os.path.join(work, "incoming")
     os.makedirs(source)
     coa = read_table(spark, root, "coa_accounts")
@@ -74,3 +78,23 @@ def test_guardrail_stream_equals_batch_across_restart(spark, scratch):
     expected = commentary.commentary_guardrail(spark, root).collect()
     assert_same_rows(got, expected, "guardrail stream")
     assert len({r.doc_id for r in got}) == len(got)
+
+
+def test_interrupted_batch_leaves_no_trace_and_runs_again(spark, scratch):
+    root = data_dir("sf0.001")
+    folder = tempfile.mkdtemp(prefix="again-", dir=scratch)
+    lines, coa = read_table(spark, root, "gl_lines"), read_table(spark, root, "coa_accounts")
+    for table, schema in ledger_ingest._STORED.items():
+        ledger_ingest._write(spark.createDataFrame([], schema), folder, table, mode="ignore")
+    early, late = lines.where("line_id % 2 = 1"), lines.where("line_id % 2 = 0")
+    ledger_ingest.merge_batch(spark, early, 0, coa, folder)
+    before = ledger_ingest.read_ingested(spark, folder).collect()
+    # A chart with two groups for one account stops the batch after its raw lines are written.
+    conflicting = coa.unionByName(coa.withColumn("pnl_group", F.lit("COGS")))
+    with pytest.raises(Exception, match="conflicting chart"):
+        ledger_ingest.merge_batch(spark, late, 1, conflicting, folder)
+    assert_same_rows(ledger_ingest.read_ingested(spark, folder).collect(), before, "after a failed batch")
+    for _ in range(2):
+        ledger_ingest.merge_batch(spark, late, 1, coa, folder)
+    assert_same_rows(ledger_ingest.read_ingested(spark, folder).collect(), ledger.actual_fact_rows(spark, root).collect(),
+                     "after the batch ran again")
