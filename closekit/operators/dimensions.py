@@ -40,7 +40,10 @@ def dim_costcenter(store_master: DataFrame) -> DataFrame:
     """Store master rows as cost centres, plus head office and unassigned members when absent."""
     spark = store_master.sparkSession
     stores = store_master.select(F.col("store_code").alias("cost_center"), "store_name", "region", "format", "open_date")
-    fixed = spark.createDataFrame(list(config.FIXED_COST_CENTERS), schemas.DIM_COSTCENTER)
+    # Written as literals, whose size Spark knows, so that lookups of this dimension can be broadcast.
+    fixed = spark.range(1).select(F.inline(F.array(*[
+        F.struct(*[F.lit(value).cast(field.dataType).alias(field.name) for value, field in zip(row, schemas.DIM_COSTCENTER)])
+        for row in config.FIXED_COST_CENTERS])))
     absent = fixed.join(stores.select("cost_center"), "cost_center", "left_anti")
     return stores.unionByName(absent)
 
