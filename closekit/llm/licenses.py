@@ -19,32 +19,32 @@ from closekit.sources.tables import read_table
 PHRASES = {"gnu general public license": "gpl", "apache license": "apache", "cc by": "cc-by", "mit license": "mit"}
 
 # Label, name as a pattern over lower-case words parted by one space, word beginnings of which the name must hold
-# one (a space at their end closes the word), versions.
+# one, versions.  A space at the end of a beginning closes the word; short names stay open, as in "gplv3".
 FAMILIES = (
-    ("agpl", "(?:gnu )?affero general public licen[cs]e|agpl", "agpl |affero general", ("1.0", "3.0")),
-    ("lgpl", "(?:gnu )?(?:lesser|library) general public licen[cs]e|lgpl", "lgpl |general public", ("2.0", "2.1", "3.0")),
-    ("gpl", "(?:gnu )?general public licen[cs]e|gnu gpl|gpl", "gpl |general public", ("1.0", "2.0", "3.0")),
-    ("gfdl", "(?:gnu )?free documentation licen[cs]e|gfdl", "gfdl |free documentation", ("1.1", "1.2", "1.3")),
-    ("apache", "apache (?:software )?licen[cs]e|apache", "apache ", ("1.0", "1.1", "2.0")),
-    ("cc-by-nc-sa", "(?:cc|creative commons) (?:by nc sa|attribution non ?commercial share ?alike)", "cc by|creative commons", ("1.0", "2.0", "2.5", "3.0", "4.0")),
-    ("cc-by-nc-nd", "(?:cc|creative commons) (?:by nc nd|attribution non ?commercial no ?deriv\\w*)", "cc by|creative commons", ("1.0", "2.0", "2.5", "3.0", "4.0")),
-    ("cc-by-nc", "(?:cc|creative commons) (?:by nc|attribution non ?commercial)", "cc by|creative commons", ("1.0", "2.0", "2.5", "3.0", "4.0")),
-    ("cc-by-nd", "(?:cc|creative commons) (?:by nd|attribution no ?deriv\\w*)", "cc by|creative commons", ("1.0", "2.0", "2.5", "3.0", "4.0")),
-    ("cc-by-sa", "(?:cc|creative commons) (?:by sa|attribution share ?alike)", "cc by|creative commons", ("1.0", "2.0", "2.5", "3.0", "4.0")),
-    ("cc-by", "(?:cc|creative commons) (?:by|attribution)", "cc by|creative commons", ("1.0", "2.0", "2.5", "3.0", "4.0")),
-    ("cc0", "cc0|(?:cc|creative commons) zero", "cc0 |cc zero|creative commons", ("1.0",)),
-    ("mpl", "mozilla public licen[cs]e|mpl", "mozilla public|mpl ", ("1.0", "1.1", "2.0")),
-    ("epl", "eclipse public licen[cs]e|epl", "eclipse public|epl ", ("1.0", "2.0")),
-    ("eupl", "european union public licen[cs]e|eupl", "union public|eupl ", ("1.0", "1.1", "1.2")),
-    ("cddl", "common development and distribution licen[cs]e|cddl", "development and distribution|cddl ", ("1.0", "1.1")),
+    ("agpl", "(?:gnu )?affero general public licen[cs]e|agpl", "agpl|affero general", ("1.0", "3.0")),
+    ("lgpl", "(?:gnu )?(?:lesser|library) general public licen[cs]e|lgpl", "lgpl|general public", ("2.0", "2.1", "3.0")),
+    ("gpl", "(?:gnu )?general public licen[cs]e|gnu gpl|gpl", "gpl|general public", ("1.0", "2.0", "3.0")),
+    ("gfdl", "(?:gnu )?free documentation licen[cs]e|gfdl", "gfdl|free documentation", ("1.1", "1.2", "1.3")),
+    ("apache", "apache (?:software )?licen[cs]e|apache", "apache", ("1.0", "1.1", "2.0")),
+    ("cc-by-nc-sa", "(?:cc|creative commons) (?:by nc sa|attribution non ?commercial share ?alike)", "cc by|cc attribution|creative commons", ("1.0", "2.0", "2.5", "3.0", "4.0")),
+    ("cc-by-nc-nd", "(?:cc|creative commons) (?:by nc nd|attribution non ?commercial no ?deriv\\w*)", "cc by|cc attribution|creative commons", ("1.0", "2.0", "2.5", "3.0", "4.0")),
+    ("cc-by-nc", "(?:cc|creative commons) (?:by nc|attribution non ?commercial)", "cc by|cc attribution|creative commons", ("1.0", "2.0", "2.5", "3.0", "4.0")),
+    ("cc-by-nd", "(?:cc|creative commons) (?:by nd|attribution no ?deriv\\w*)", "cc by|cc attribution|creative commons", ("1.0", "2.0", "2.5", "3.0", "4.0")),
+    ("cc-by-sa", "(?:cc|creative commons) (?:by sa|attribution share ?alike)", "cc by|cc attribution|creative commons", ("1.0", "2.0", "2.5", "3.0", "4.0")),
+    ("cc-by", "(?:cc|creative commons) (?:by|attribution)", "cc by|cc attribution|creative commons", ("1.0", "2.0", "2.5", "3.0", "4.0")),
+    ("cc0", "cc0|(?:cc|creative commons) zero", "cc0|cc zero|creative commons", ("1.0",)),
+    ("mpl", "mozilla public licen[cs]e|mpl", "mozilla public|mpl", ("1.0", "1.1", "2.0")),
+    ("epl", "eclipse public licen[cs]e|epl", "eclipse public|epl", ("1.0", "2.0")),
+    ("eupl", "european union public licen[cs]e|eupl", "union public|eupl", ("1.0", "1.1", "1.2")),
+    ("cddl", "common development and distribution licen[cs]e|cddl", "development and distribution|cddl", ("1.0", "1.1")),
     ("cpl", "common public licen[cs]e", "common public", ("1.0",)),
     ("osl", "open software licen[cs]e", "open software", ("1.0", "1.1", "2.0", "2.1", "3.0")),
     ("afl", "academic free licen[cs]e", "academic free", ("1.1", "1.2", "2.0", "2.1", "3.0")),
     ("artistic", "artistic licen[cs]e", "artistic licen", ("1.0", "2.0")),
     ("ofl", "(?:sil )?open font licen[cs]e", "open font", ("1.0", "1.1")),
-    ("lppl", "latex project public licen[cs]e|lppl", "latex project|lppl ", ("1.0", "1.1", "1.2", "1.3")),
+    ("lppl", "latex project public licen[cs]e|lppl", "latex project|lppl", ("1.0", "1.1", "1.2", "1.3")),
     ("bsl", "boost software licen[cs]e", "boost software", ("1.0",)),
-    ("odbl", "open database licen[cs]e|odbl", "open database|odbl ", ("1.0",)),
+    ("odbl", "open database licen[cs]e|odbl", "open database|odbl", ("1.0",)),
     ("php", "php licen[cs]e", "php licen", ("3.0", "3.01")),
     ("psf", "python software foundation licen[cs]e", "python software", ("2.0",)),
     ("zpl", "zope public licen[cs]e", "zope ", ("1.1", "2.0", "2.1")),
@@ -77,7 +77,8 @@ def signatures() -> list[Signature]:
     rules = []
     for form, score in (("grant version", 1.0), ("grant", 0.9), ("version", 0.8), ("tag", 0.8), ("name", 0.6)):
         for label, name, keywords, versions in FAMILIES:
-            for version in versions if "version" in form else ("",):
+            # "2.1" goes before "2.0", which also reads as a plain "2".
+            for version in sorted(versions, key=lambda v: v.endswith(".0")) if "version" in form else ("",):
                 number = version.removesuffix(".0").replace(".", " ") + "(?: 0)?" * version.endswith(".0")
                 words = f"(?:{name})"
                 if form == "tag":
