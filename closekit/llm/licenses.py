@@ -61,6 +61,7 @@ FAMILIES = (
 
 _GRANT = ("(?:licen[cs]ed|released|distributed|published|available|provided|used|redistributed?) (?:\\w+ ){0,2}?under "
           "(?:the )?(?:terms (?:and conditions )?of )?(?:the )?")
+_TAG = "spdx license identifier"
 
 
 class Signature(NamedTuple):
@@ -80,12 +81,12 @@ def signatures() -> list[Signature]:
             # "2.1" goes before "2.0", which also reads as a plain "2".
             for version in sorted(versions, key=lambda v: v.endswith(".0")) if "version" in form else ("",):
                 number = version.removesuffix(".0").replace(".", " ") + "(?: 0)?" * version.endswith(".0")
-                words = f"(?:{name})"
+                words, needed = f"(?:{name})", keywords.split("|")
                 if form == "tag":
-                    words = f"spdx license identifier {label.replace('-', ' ')}"
+                    words, needed = f"{_TAG} {label.replace('-', ' ')}", [_TAG]
                 elif version:
                     words += f"(?: licen[cs]e)?(?: international| unported)?(?: version| v)? ?v?{number}(?: or (?:any )?later(?: version)?)?"
-                rules.append(Signature(f"{label}-{version}" if version else label, keywords.split("|"),
+                rules.append(Signature(f"{label}-{version}" if version else label, needed,
                                        f"(?<= ){_GRANT if 'grant' in form else ''}{words}(?= )", score))
     return rules
 
