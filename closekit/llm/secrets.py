@@ -23,9 +23,9 @@ KINDS = ("assign", "access", "hex")
 RANDOM = "random"
 VOCABULARY = "byte_bpe_50k.tiktoken"
 
-# A string of letters and digits with fewer characters per token than this is taken for random.
+# A string of at least MIN_LENGTH letters or digits with fewer characters per token than this is taken for random.
 MIN_CHARS_PER_TOKEN = 2.0
-MIN_LENGTH = 20
+MIN_LENGTH = 16
 
 _ASSIGN = re.compile(r"""(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
                      re.IGNORECASE | re.ASCII)
@@ -64,11 +64,11 @@ def is_identifier(string: str) -> bool:
 
 
 def random_spans(text: str, known: list[Span], vocabulary: str) -> list[Span]:
-    """Strings of letters and digits outside the known spans that take many tokens for their length."""
+    """Strings with letters, with or without digits, outside the known spans that take many tokens for their length."""
     found, cover = [], None
     for m in _STRING.finditer(text):
         string = m[0]
-        if not any("0" <= c <= "9" for c in string) or not any(c.isalpha() for c in string) or is_identifier(string):
+        if not any(c.isalpha() for c in string) or is_identifier(string):
             continue
         cover = cover or Cover(known)
         if not cover.first(*m.span()) and len(string) < MIN_CHARS_PER_TOKEN * len(_encoding(vocabulary).encode_ordinary(string)):
