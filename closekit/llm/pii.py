@@ -202,8 +202,8 @@ def added_spans(field: Field, known: list[Span], weights: np.ndarray, pairs: np.
 
 
 def fit_on(documents: DataFrame, text: str, limit: int = TRAINING_DOCUMENTS) -> tuple[np.ndarray, np.ndarray]:
-    """Weights fitted on about limit documents, picked by a hash of their text; the rules label their words."""
-    total = max(1, documents.count())
+    """Weights fitted on about limit distinct texts, picked by their hash; the rules label their words."""
+    total = max(1, documents.agg(F.approx_count_distinct(F.xxhash64(text))).first()[0])
     share = min(1.0, limit / total)
 
     def graphs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -217,14 +217,15 @@ def fit_on(documents: DataFrame, text: str, limit: int = TRAINING_DOCUMENTS) ->
                 ["features", "labels", "links"])
 
     picked = documents.where(F.pmod(F.xxhash64(text, F.lit("fit")), F.lit(1_000_000)) < int(share * 1_000_000))
-    rows = picked.select(text).mapInArrow(graphs, "features array<int>, labels array<int>, links array<int>").collect()
+    rows = picked.select(text).distinct().mapInArrow(graphs, "features array<int>, labels array<int>, links array<int>").collect()
     features, labels, links, n = [], [], [], 0
-    for r in rows:
+    # Sorted, so that the weights don't depend on the order in which rows arrive.
+    for r in sorted(rows):
         features += r["features"]
         labels += r["labels"]
         links += [(a + n, b + n, kind) for a, b, kind in zip(*[iter(r["links"])] * 3)]
         n = len(labels)
-    return fit_weights(np.array(features, np.int64), np.array(labels, np.int64),
+    return fit_weights(np.array(features, np.int64).reshape(n, len(features) // max(1, n)), np.array(labels, np.int64),
                        np.array(links, np.int64).reshape(-1, 3))
 
 
