@@ -49,8 +49,9 @@ def files_in(files: DataFrame, folder: str, ending: str) -> DataFrame:
 def csv_records(files: DataFrame, columns: Sequence[str]) -> DataFrame:
     """(path, *columns) of every record of CSV files, as text, taken by header name.
 
-    Quoted fields may hold commas and line breaks, which is why a file is read by one task, in batches.  A
-    byte-order mark, the line ends and further columns don't matter; a missing column fails the job.
+    Quoted fields may hold commas and line breaks, which is why a file is read by one task, in batches; the
+    files are spread over tasks.  A byte-order mark, the line ends and further columns don't matter; a missing
+    column fails the job.
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -68,7 +69,7 @@ def csv_records(files: DataFrame, columns: Sequence[str]) -> DataFrame:
                         [pa.array([path] * len(chunk)), *[pa.array([r[i] for r in chunk], pa.string()) for i in places]],
                         ["path", *columns])
 
-    return files.select("path", "content").mapInArrow(read, ", ".join(f"{c} string" for c in ("path", *columns)))
+    return files.select("path", "content").repartition("path").mapInArrow(read, ", ".join(f"{c} string" for c in ("path", *columns)))
 
 
 def ledger_extracts(files: DataFrame) -> DataFrame:

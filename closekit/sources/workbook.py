@@ -88,7 +88,7 @@ def sheet_rows(workbooks: DataFrame, sheets: Mapping[str, Sequence[str]]) -> Dat
                 if rows:
                     yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds.values())], list(kinds))
 
-    return workbooks.select("path", "content").mapInArrow(
+    return workbooks.select("path", "content").repartition("path").mapInArrow(
         read, "workbook string, sheet string, row int, cells map<string,string>")
 
 

@@ -9,7 +9,9 @@ from closekit.operators import mapping
 from closekit.operators.quality import QualityGateFailed
 from closekit.plans import file_close
 from closekit.sources.close_files import FileSources, commentary_files, csv_records, ledger_extracts
+from closekit.sources.workbook import sheet_rows
 from tests.conftest import data_dir
+from tests.xlsx import write_xlsx
 
 
 def _files(spark, contents: dict[str, bytes]):
@@ -27,6 +29,20 @@ def test_csv_columns_are_taken_by_header_name(spark):
     assert rows == {("a.csv", "1", 'a "b", c'), ("a.csv", "2", "line\r\nbreak"), ("b.csv", "3", ""), ("b.csv", "4", " d ")}
 
 
+def test_files_are_spread_over_tasks(spark, scratch):
+    write_xlsx(f"{scratch}/spread.xlsx", {"S": [["x"], ["1"]]})
+    with open(f"{scratch}/spread.xlsx", "rb") as book:
+        books = _files(spark, dict.fromkeys(map(str, range(12)), book.read())).coalesce(1)
+    extracts = _files(spark, dict.fromkeys(map(str, range(12)), b"x\n1\n")).coalesce(1)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        for rows in (csv_records(extracts, ["x"]), sheet_rows(books, {"S": ["x"]})):
+            tasks = [r[0] for r in rows.select(F.spark_partition_id()).collect()]
+            assert len(tasks) == 12 and len(set(tasks)) > 1
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
 def test_a_missing_csv_column_fails(spark):
     with pytest.raises(Exception, match="lacks the columns"):
         csv_records(_files(spark, {"a.csv": b"x,z\n1,2\n"}), ["x", "y"]).collect()
