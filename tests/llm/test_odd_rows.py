@@ -5,7 +5,21 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from closekit.llm import decontaminate, licenses, ngrams, packing, pii, quality, secrets, simhash, urls, warc
+from closekit.llm import (
+    decontaminate,
+    importance,
+    licenses,
+    ngrams,
+    packing,
+    pii,
+    quality,
+    repeats,
+    search,
+    secrets,
+    simhash,
+    urls,
+    warc,
+)
 
 SCHEMA = ("doc_id bigint, text string, lang string, source string, n_chars bigint, "
           "row string, found string, p bigint, n bigint, component string, m string, kept string, label string")
@@ -28,6 +42,9 @@ OPERATORS = {
     "model": lambda d: ngrams.score_documents(d, F.col("doc_id") == 1),
     "quality": lambda d: quality.judge_documents(d),
     "licenses": lambda d: licenses.find_licenses(d),
+    "importance": lambda d: importance.draw_like_target(d, d),
+    "repeats": lambda d: repeats.find_repeats(d),
+    "search": lambda d: search.search_documents(d, d, query_id="doc_id"),
     "urls": lambda d: urls.judge_urls(d, urls.hosts_with_words(d, "text"), url="text"),
 }
 
@@ -40,6 +57,8 @@ def test_every_row_comes_back(spark, name):
         assert len(found) < len(rows()) and found[0].asDict().keys() == set(documents.columns)
     elif name == "packing":
         assert len({(r.sequence_id, r.offset) for r in found}) == len(found) > len(rows())
+    elif name == "search":
+        assert {r["rank"] for r in found} == set(range(1, 4)) and None in {r.doc_id for r in found}
     else:
         assert len(found) == len(rows())
 
