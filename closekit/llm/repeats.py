@@ -126,7 +126,9 @@ def _first_runs(texts: DataFrame, length: int) -> DataFrame:
 def _next_runs(texts: DataFrame, open_runs: DataFrame, length: int, most: int) -> DataFrame:
     """The open runs, cut into shorter ones."""
     wanted = stage_table(open_runs.groupBy("place.key").agg(
-        F.collect_list(F.struct("place.anchor", "place.start", "place.places", "n")).alias("runs"), F.max("n").alias("n")),
+        F.collect_list(F.struct("place.anchor", "place.start", "place.places",
+                                F.when(F.col("repeated"), 2).otherwise(1).alias("copies"))).alias("runs"),
+        F.max("n").alias("n")),
         "repeat-places")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -137,7 +139,7 @@ def _next_runs(texts: DataFrame, open_runs: DataFrame, length: int, most: int) -
                 for run in runs.as_py():
                     for anchor, start, places, core in shorter_runs(text, length, most, run["anchor"], run["start"], run["places"]):
                         whole = xxhash.xxh3_128_digest(text[start:start + places - 1 + length])
-                        rows.append((key, anchor, start, places, core, whole, run["n"]))
+                        rows.append((key, anchor, start, places, core, whole, run["copies"]))
                 if len(rows) >= 50_000:
                     yield _batch(rows)
                     rows = []
@@ -145,20 +147,25 @@ def _next_runs(texts: DataFrame, open_runs: DataFrame, length: int, most: int) -
                 yield _batch(rows)
 
     found = join_facts(texts, wanted, "key", width=F.size("runs") * 32 + 64).select("key", "text", "runs")
-    # Copies of a text give the same runs again.
-    return found.mapInArrow(read, RUNS).distinct()
+    return found.mapInArrow(read, RUNS)
 
 
-def _repeated_runs(runs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Runs of which every string is repeated, and one of each kind of those still open (whole, n, place)."""
+def _repeated_runs(runs: DataFrame, again: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Runs of which every string is repeated, and one of each kind of those still open (whole, n, repeated, place).
+
+    again tells that the runs come from an earlier round: copies of a text then give the same run again, which
+    counts once, and copies holds how many runs of its kind there were.
+    """
+    place = F.xxhash64("key", "start")
+    repeated = ((F.max("copies") > 1) | (F.min(place) < F.max(place)) if again else F.count("*") > 1).alias("repeated")
     cores = stage_table(runs.groupBy("core").agg(
-        F.sum("copies").alias("n"), (F.min(F.xxhash64("whole")) < F.max(F.xxhash64("whole"))).alias("open")).where("n > 1"),
-        "repeat-cores")
-    shared = stage_table(join_facts(runs, cores, "core").drop("n"), "repeat-shared")
+        F.count("*").alias("n"), repeated, (F.min(F.xxhash64("whole")) < F.max(F.xxhash64("whole"))).alias("open"))
+        .where("repeated").drop("repeated"), "repeat-cores")
+    shared = stage_table(join_facts(runs, cores, "core", width=32).drop("n"), "repeat-shared")
     kinds = stage_table(shared.where("open").groupBy("whole").agg(
-        F.sum("copies").alias("n"), F.min(F.struct("key", "anchor", "start", "places")).alias("place")), "repeat-kinds")
+        F.count("*").alias("n"), repeated, F.min(F.struct("key", "anchor", "start", "places")).alias("place")), "repeat-kinds")
     settled = shared.where("not open").select("key", "start", "places")
-    copied = join_facts(shared.where("open"), kinds.where("n > 1").select("whole", "n"), "whole")
+    copied = join_facts(shared.where("open"), kinds.where("repeated").select("whole", "n"), "whole")
     return settled.unionByName(copied.select("key", "start", "places")), kinds
 
 
@@ -200,11 +207,10 @@ def find_repeats(documents: DataFrame, text: str = "text", length: int = LENGTH)
         if kinds.isEmpty():
             break
         runs = stage_table(_next_runs(texts, kinds, length, most), "repeat-runs")
-        more, kinds = _repeated_runs(runs)
+        more, kinds = _repeated_runs(runs, again=True)
         covered = covered.unionByName(more)
-    once = covered.groupBy("key", "start", "places").agg(F.count("*").alias("n"))
-    spans = stage_table(once.groupBy("key").agg(
-        _merged(length)(F.collect_list(F.struct("start", "places"))).alias("spans"), F.max("n").alias("n")), "repeat-spans")
+    spans = stage_table(covered.groupBy("key").agg(
+        _merged(length)(F.collect_set(F.struct("start", "places"))).alias("spans"), F.count("*").alias("n")), "repeat-spans")
     found = join_facts(keyed, spans, "key", "left", width=F.size("spans") * 4 + 64)
     return found.select("row", F.coalesce("spans", F.array().cast("array<int>")).alias("spans"))
 
