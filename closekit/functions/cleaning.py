@@ -32,8 +32,13 @@ def strip_whitespace(c: Column | str) -> Column:
 
 
 def parse_amount(c: Column | str) -> Column:
-    """Drop every comma and read the text as DECIMAL(20,2); unreadable or blank text gives null."""
-    return F.regexp_replace(_col(c), ",", "").try_cast(AMOUNT)
+    """Drop every comma and read the text as DECIMAL(20,2); unreadable or blank text gives null.
+
+    A number with more decimals than two is unreadable too, unless they are zeros: it would be booked rounded.
+    """
+    text = F.regexp_replace(_col(c), ",", "")
+    amount = text.try_cast(AMOUNT)
+    return F.when(amount == text.try_cast("decimal(38,16)"), amount)
 
 
 def amount_unreadable(raw: Column | str) -> Column:

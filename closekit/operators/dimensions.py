@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from closekit import config, schemas
 from closekit.functions.calendar import calendar_attributes, group_order
-from closekit.operators.numbering import number_in_order
 
 
 def missing_accounts(fact: DataFrame, lookup: DataFrame) -> DataFrame:
@@ -24,8 +23,9 @@ def number_missing_accounts(missing: DataFrame, lookup: DataFrame) -> DataFrame:
     """Missing accounts in code-point order get pnl_order values continuing after the chart's greatest."""
     # The chart's greatest order is one scalar, read once on the driver.
     top = lookup.agg(F.max("pnl_order")).first()[0] or 0
-    numbered = number_in_order(missing, "account", "_n")
-    return numbered.select("account", (F.lit(int(top)) + F.col("_n")).cast("int").alias("pnl_order"))
+    # Accounts without a chart row are few, so one task numbers them.
+    place = F.row_number().over(Window.orderBy("account"))
+    return missing.select("account", (F.lit(int(top)) + place).cast("int").alias("pnl_order"))
 
 
 def dim_account(lookup: DataFrame, missing: DataFrame) -> DataFrame:

@@ -8,10 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closekit import config
+from closekit.operators.totals import count_rows
 from closekit.schemas import MONEY
 
-REPORT_COLUMNS = ["check_id", "check", "passed", "observed"]
-
 
 def tie_out_by_period(fact: DataFrame, volume_price: DataFrame) -> DataFrame:
     """Actual ledger revenue against point-of-sale revenue per period present on both sides.
@@ -53,7 +52,7 @@ def budget_missing_pairs(fact: DataFrame, budget_year: int = config.DEFAULT_BUDG
     """
     in_year = F.col("period").startswith(str(budget_year))
     actual = (fact.where((F.col("scenario") == config.ACTUAL) & in_year)
-              .groupBy("cost_center", "account").agg(F.count(F.lit(1)).cast("bigint").alias("actual_lines"),
+              .groupBy("cost_center", "account").agg(count_rows(fact).alias("actual_lines"),
                                                       F.coalesce(F.sum("amount"), F.lit(0)).cast(MONEY)
                                                       .alias("actual_amount")))
     budgeted = fact.where((F.col("scenario") == config.BUDGET) & in_year).select("cost_center", "account").distinct()
@@ -79,14 +78,14 @@ def quality_report(fact: DataFrame, volume_price: DataFrame, expected_rows: int,
                    budget_year: int = config.DEFAULT_BUDGET_YEAR) -> DataFrame:
     """The six warehouse checks as rows (check_id, check, passed, observed), all evaluated.
 
-    The four fact-level counts come from a single aggregation over the fact.
+    fact may be the fact itself or its monthly totals.  The four counts come from a single aggregation.
     """
     actual = F.col("scenario") == config.ACTUAL
     stats = fact.agg(
-        F.count_if(actual).alias("actual_rows"),
-        F.count_if(actual & F.col("period").isNull()).alias("null_period"),
-        F.count_if(F.col("pnl_group").isNull()).alias("null_group"),
-        F.count_if(F.col("cost_center").isNull()).alias("null_cost_center"),
+        count_rows(fact, actual).alias("actual_rows"),
+        count_rows(fact, actual & F.col("period").isNull()).alias("null_period"),
+        count_rows(fact, F.col("pnl_group").isNull()).alias("null_group"),
+        count_rows(fact, F.col("cost_center").isNull()).alias("null_cost_center"),
     )
     row = lambda i, name, passed, observed: F.struct(
         F.lit(i).alias("check_id"), F.lit(name).alias("check"), passed.alias("passed"),
@@ -107,55 +106,6 @@ def quality_report(fact: DataFrame, volume_price: DataFrame, expected_rows: int,
             .select(F.col("check_id").cast("int"), "check", "passed", "observed"))
 
 
-def _check(check_id: int, name: str, passed: F.Column, observed: F.Column) -> list[F.Column]:
-    return [F.lit(check_id).cast("int").alias("check_id"), F.lit(name).alias("check"), passed.alias("passed"),
-            observed.cast(MONEY).alias("observed")]
-
-
-def check_revenue_tie_out(fact: DataFrame, volume_price: DataFrame, tolerance=config.TIE_OUT_TOLERANCE) -> DataFrame:
-    """Check 1: total absolute revenue difference over shared periods below tolerance."""
-    t = tie_out_check(tie_out_by_period(fact, volume_price), tolerance)
-    return t.select(*_check(1, "revenue_tie_out", F.col("passed"), F.col("abs_diff_total")))
-
-
-def check_row_count(fact: DataFrame, expected: int) -> DataFrame:
-    """Check 2: the Actual row count equals the expected count."""
-    n = F.count_if(F.col("scenario") == config.ACTUAL)
-    return fact.agg(n.alias("n")).select(*_check(2, "actual_row_count", F.col("n") == F.lit(expected), F.col("n")))
-
-
-def check_period_not_null(fact: DataFrame) -> DataFrame:
-    """Check 3: no Actual row without a period."""
-    n = F.count_if((F.col("scenario") == config.ACTUAL) & F.col("period").isNull())
-    return fact.agg(n.alias("n")).select(*_check(3, "actual_period_not_null", F.col("n") == 0, F.col("n")))
-
-
-def check_group_not_null(fact: DataFrame) -> DataFrame:
-    """Check 4: no row of either scenario without a P&L group (UNMAPPED is a group)."""
-    n = F.count_if(F.col("pnl_group").isNull())
-    return fact.agg(n.alias("n")).select(*_check(4, "group_not_null", F.col("n") == 0, F.col("n")))
-
-
-def check_budget_complete(fact: DataFrame, budget_year: int = config.DEFAULT_BUDGET_YEAR) -> DataFrame:
-    """Check 5: every budgeted cost centre and account pair has all twelve months."""
-    gaps = budget_month_coverage(fact, budget_year).agg(F.count_if(~F.col("complete")).alias("n"))
-    return gaps.select(*_check(5, "budget_complete", F.col("n") == 0, F.col("n")))
-
-
-def check_cost_center_not_null(fact: DataFrame) -> DataFrame:
-    """Check 6: no row of either scenario without a cost centre."""
-    n = F.count_if(F.col("cost_center").isNull())
-    return fact.agg(n.alias("n")).select(*_check(6, "cost_center_not_null", F.col("n") == 0, F.col("n")))
-
-
-def check_latest_period(rows: DataFrame, expected: str) -> DataFrame:
-    """The latest period of the rows is the close period; catches day/month swaps before anything is written."""
-    latest = F.max("period")
-    return rows.agg(latest.alias("latest")).select(
-        F.lit("latest_period").alias("check"), (F.col("latest") == F.lit(expected)).alias("passed"),
-        F.col("latest").alias("observed"))
-
-
 class QualityGateFailed(RuntimeError):
     """The warehouse failed at least one check; nothing may be published."""
 
@@ -171,11 +121,3 @@ class CheckResult:
     check: str
     passed: bool
     observed: object
-
-
-def run_gate(report: DataFrame) -> list[CheckResult]:
-    """Evaluate every check (six rows reach Spark's driver), then raise QualityGateFailed on any failure."""
-    results = [CheckResult(r.check_id, r.check, bool(r.passed), r.observed) for r in report.orderBy("check_id").collect()]
-    if not all(r.passed for r in results):
-        raise QualityGateFailed(results)
-    return results

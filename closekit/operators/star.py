@@ -9,6 +9,7 @@ from closekit import config
 from closekit.functions.calendar import group_order, period_year, quarter_label
 from closekit.functions.reporting import weighted_amount
 from closekit.operators.lookup import lookup_join
+from closekit.operators.totals import count_rows
 from closekit.schemas import MONEY
 
 
@@ -64,7 +65,7 @@ def star_key_coverage(fact: DataFrame, dim_account: DataFrame, dim_costcenter: D
     The fact is first reduced to one row per key combination with its row
     count, so each lookup touches a key-sized table, not the fact.
     """
-    keys = fact.groupBy("account", "cost_center", "period").agg(F.count(F.lit(1)).alias("_rows"))
+    keys = fact.groupBy("account", "cost_center", "period").agg(count_rows(fact).alias("_rows"))
 
     def unresolved(key: str, dim: DataFrame, name: str) -> DataFrame:
         per_key = keys.groupBy(key).agg(F.sum("_rows").alias("_rows"))

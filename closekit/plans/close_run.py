@@ -8,11 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from closekit import config
 from closekit.plans.commentary import build_payload, computed_verdicts, write_payload
-from closekit.plans.model import WarehouseModel
-from closekit.plans.quality import close_quality_gate
+from closekit.plans.model import CloseModel, WarehouseModel
+from closekit.plans.quality import run_checks
 from closekit.plans.reporting import write_variance_analysis
-from closekit.plans.warehouse import build_warehouse, close_log, write_warehouse
-from closekit.plans.model import CloseModel
+from closekit.plans.warehouse import build_warehouse, close_log
 from closekit.plans.workspace import job_folder
 from closekit.sources.tables import CloseSources
 
@@ -22,20 +21,22 @@ def run_close(spark: SparkSession, root: str, out_root: str, expected_rows: int
               budget_year: int = config.DEFAULT_BUDGET_YEAR) -> DataFrame:
     """Warehouse build, quality gate, analysis, payload and commentary verdicts under out_root.
 
-    The gate reads the written warehouse and raises QualityGateFailed after
-    reporting all six checks, so no analysis, payload or verdict is written then.
+    The gate reads the warehouse as written and raises QualityGateFailed after reporting all six checks.  Then no
+    analysis, payload or verdict is written, and readers of the warehouse still see the one before.
     Without expected_rows the gate checks the written fact against the ledger's
     lines after copy removal, counted apart from the fact.
     """
     warehouse_root = os.path.join(out_root, "warehouse")
-    build = build_warehouse(CloseModel.at(spark, root), close_period)
-    write_warehouse(build.tables(), warehouse_root)
+    build = build_warehouse(CloseModel.at(spark, root), warehouse_root, close_period)
     print(close_log(build))
 
     if expected_rows is None:
         expected_rows = build.dedup_audit["rows_after"]
-    model = WarehouseModel(CloseSources(spark, root), warehouse_root)
-    close_quality_gate(spark, root, expected_rows, budget_year, fact=model.fact)
+    sources = CloseSources(spark, root)
+    run_checks(build.month_totals, sources.volume_price(), expected_rows, budget_year)
+    build.publish()
+
+    model = WarehouseModel(sources, warehouse_root)
 
     write_variance_analysis(model, os.path.join(out_root, "analysis"))
     payload_path = os.path.join(out_root, "variance_payload")
@@ -44,7 +45,6 @@ def run_close(spark: SparkSession, root: str, out_root: str, expected_rows: int
 
     verdict_path = os.path.join(out_root, "commentary_verdicts")
     computed_verdicts(model, published).write.mode("overwrite").parquet(verdict_path)
-    model.release()
     return spark.read.parquet(verdict_path)
 
 

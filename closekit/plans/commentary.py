@@ -61,7 +61,6 @@ def variance_payload(spark: SparkSession, root: str, out_path: str | None = None
     model = CloseModel.at(spark, root, staged=True)
     payload = build_payload(model)
     write_payload(payload, out_path)
-    model.release()
     return spark.read.schema(payload.schema).json(out_path)
 
 

@@ -10,7 +10,7 @@ from closekit.operators import guardrail
 from closekit.plans.commentary import published_allowed_sets, report_verdicts
 from closekit.plans.model import CloseModel
 from closekit.plans.quality import run_checks
-from closekit.plans.warehouse import build_warehouse, close_log, read_warehouse, write_warehouse
+from closekit.plans.warehouse import build_warehouse, close_log, read_warehouse
 from closekit.plans.workspace import job_folder
 from closekit.sources.close_files import SHEETS, FileSources, commentary_files, files_in, ledger_extracts, read_close_files
 from closekit.sources.tables import CloseSources
@@ -41,14 +41,14 @@ def commentary_file_check(spark: SparkSession, root: str, tolerance=config.FIGUR
 
 def close_from_files(spark: SparkSession, root: str, close_period: str = config.DEFAULT_CLOSE_PERIOD,
                      budget_year: int = config.DEFAULT_BUDGET_YEAR, warehouse_root: str | None = None) -> DataFrame:
-    """Build the close warehouse from the files alone, run the six checks, and write it when all pass.
+    """Build the close warehouse from the files alone, run the six checks, and publish it when all pass.
 
     A failure of the build or of a check leaves an earlier warehouse under warehouse_root as it was.
     """
     warehouse_root = warehouse_root or job_folder(spark, "warehouse")
     sources = FileSources(spark, root)
-    build = build_warehouse(CloseModel(sources), close_period)
+    build = build_warehouse(CloseModel(sources), warehouse_root, close_period)
     print(close_log(build))
-    run_checks(build.fact_pnl, sources.volume_price(), build.dedup_audit["rows_after"], budget_year)
-    write_warehouse(build.tables(), warehouse_root)
+    run_checks(build.month_totals, sources.volume_price(), build.dedup_audit["rows_after"], budget_year)
+    build.publish()
     return read_warehouse(spark, warehouse_root, "fact_pnl")

@@ -8,42 +8,33 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from closekit import config
+from closekit.functions.cleaning import normalize_account
 from closekit.operators import bridge, budget, dimensions, ledger, mapping, pivots, stores
+from closekit.operators.totals import month_totals
+from closekit.plans.workspace import stage_table
 from closekit.sources.tables import CloseSources
 
 
 class CloseModel:
     """Inputs, warehouse tables and reports of a close, as lazy DataFrames."""
 
-    def __init__(self, sources: CloseSources, staged: bool = False):
+    def __init__(self, sources: CloseSources, staged: bool = False, as_of: str | None = None):
         self.sources = sources
         self.staged = staged
-        self._held: list[DataFrame] = []
-
-    def _hold(self, df: DataFrame) -> DataFrame:
-        """Keep a report-sized aggregate in memory while this model's job runs (several outputs read it)."""
-        if self.staged:
-            df = df.persist(StorageLevel.MEMORY_AND_DISK)
-            self._held.append(df)
-        return df
-
-    def release(self) -> None:
-        """Drop the aggregates kept for this model's job."""
-        for df in self._held:
-            df.unpersist()
-        self._held.clear()
+        self.as_of = as_of
 
     @classmethod
-    def at(cls, spark: SparkSession, root: str, staged: bool = False) -> CloseModel:
+    def at(cls, spark: SparkSession, root: str, staged: bool = False, as_of: str | None = None) -> CloseModel:
         """A model over the tables under root.
 
-        staged=True writes the fact once as a Parquet table in the shared
-        checkpoint folder on first use, for jobs that read it several times.
+        staged=True writes the fact's monthly totals once to the shared checkpoint folder, for jobs with several
+        reports: they all come from that one pass over the ledger.  as_of leaves out lines extracted later.
         """
-        return cls(CloseSources(spark, root), staged)
+        return cls(CloseSources(spark, root), staged, as_of)
 
     @property
     def spark(self) -> SparkSession:
@@ -52,7 +43,8 @@ class CloseModel:
     # Ledger -----------------------------------------------------------------
     @cached_property
     def raw_ledger(self) -> DataFrame:
-        return self.sources.gl_lines()
+        lines = self.sources.gl_lines()
+        return lines if self.as_of is None else lines.where(F.col("extracted_at") <= F.lit(self.as_of).cast("timestamp"))
 
     @cached_property
     def dedup(self) -> DataFrame:
@@ -62,6 +54,11 @@ class CloseModel:
     def clean(self) -> DataFrame:
         return ledger.clean_ledger(self.dedup, strict=True)
 
+    @cached_property
+    def fact_lines(self) -> DataFrame:
+        """The cleaned lines without the text that the fact doesn't need."""
+        return ledger.clean_ledger(ledger.dedup_ledger(self.raw_ledger, ledger.FACT_COLUMNS), strict=True)
+
     # Chart and fact ---------------------------------------------------------
     @cached_property
     def lookup(self) -> DataFrame:
@@ -69,7 +66,7 @@ class CloseModel:
 
     @cached_property
     def actual(self) -> DataFrame:
-        return mapping.actual_fact_rows(self.clean, self.lookup)
+        return mapping.actual_fact_rows(self.fact_lines, self.lookup)
 
     @cached_property
     def budget(self) -> DataFrame:
@@ -77,11 +74,13 @@ class CloseModel:
 
     @cached_property
     def fact(self) -> DataFrame:
-        fact = mapping.union_scenarios(self.actual, self.budget)
-        if self.staged:
-            from closekit.plans.workspace import stage_table
-            fact = stage_table(fact, "fact")
-        return fact
+        return mapping.union_scenarios(self.actual, self.budget)
+
+    @cached_property
+    def totals(self) -> DataFrame:
+        """Monthly totals of the fact, which reports sum up further."""
+        totals = month_totals(self.fact)
+        return stage_table(totals, "totals") if self.staged else totals
 
     def fact_of_groups(self, groups: tuple[str, ...]) -> DataFrame:
         """fact_pnl rows of the given mapped P&L groups, filtered before copy removal.
@@ -93,15 +92,12 @@ class CloseModel:
         reached only through the chart (not UNMAPPED) this equals filtering the
         fact after the build.
         """
-        from pyspark.sql import functions as F
-        from closekit import config
-        from closekit.functions.cleaning import normalize_account
         if config.UNMAPPED in groups:
             return self.fact.where(F.col("pnl_group").isin(list(groups)))
         accounts = self.lookup.where(F.col("pnl_group").isin(list(groups))).select("account")
         raw = self.raw_ledger.withColumn("account", normalize_account("account_name"))
         raw = raw.join(accounts, "account", "left_semi").drop("account")
-        clean = ledger.clean_ledger(ledger.dedup_ledger(raw), strict=True)
+        clean = ledger.clean_ledger(ledger.dedup_ledger(raw, ledger.FACT_COLUMNS), strict=True)
         actual = mapping.actual_fact_rows(clean, self.lookup)
         budget_rows = self.budget.where(F.col("pnl_group").isin(list(groups)))
         return mapping.union_scenarios(actual, budget_rows)
@@ -113,7 +109,7 @@ class CloseModel:
 
     @cached_property
     def missing_accounts(self) -> DataFrame:
-        return dimensions.missing_accounts(self.fact, self.lookup)
+        return dimensions.missing_accounts(self.totals if self.staged else self.fact, self.lookup)
 
     @cached_property
     def dim_account(self) -> DataFrame:
@@ -121,12 +117,12 @@ class CloseModel:
 
     @cached_property
     def dim_date(self) -> DataFrame:
-        return dimensions.dim_date(self.fact)
+        return dimensions.dim_date(self.totals if self.staged else self.fact)
 
     # Reports ----------------------------------------------------------------
     @cached_property
     def pivot(self) -> DataFrame:
-        return self._hold(pivots.scenario_pivot(self.fact))
+        return pivots.scenario_pivot(self.totals if self.staged else self.fact)
 
     @cached_property
     def headline(self) -> DataFrame:
@@ -134,30 +130,26 @@ class CloseModel:
 
     @cached_property
     def store_variance(self) -> DataFrame:
-        return self._hold(stores.store_revenue_variance(self.revenue_fact, self.dim_costcenter))
+        return stores.store_revenue_variance(self.revenue_fact, self.dim_costcenter)
 
     @cached_property
     def revenue_fact(self) -> DataFrame:
-        """Revenue rows of the fact; when the fact is not yet a table, filtered before copy removal."""
-        from closekit import config
-        from pyspark.sql import functions as F
-        if self.staged or "fact" in self.__dict__:
-            return self.fact.where(F.col("pnl_group") == config.REVENUE)
+        """Revenue of the fact: from the totals if they are kept, else its rows, filtered before copy removal."""
+        if self.staged:
+            return self.totals.where(F.col("pnl_group") == config.REVENUE)
         return self.fact_of_groups((config.REVENUE,))
 
     @cached_property
     def bridge_effects(self) -> DataFrame:
         aligned = bridge.align_drivers(self.sources.volume_price(), self.sources.budget_drivers())
-        return self._hold(bridge.bridge_effects(aligned))
+        return bridge.bridge_effects(aligned)
 
 
 class WarehouseModel(CloseModel):
-    """A close whose fact and dimensions are read from a written warehouse instead of rebuilt."""
+    """A close whose fact, totals and dimensions are read from a written warehouse instead of rebuilt."""
 
     def __init__(self, sources: CloseSources, warehouse_root: str):
-        super().__init__(sources, staged=False)
-        # The fact is already a written table; keep the report aggregates for the run's outputs.
-        self.staged = True
+        super().__init__(sources, staged=True)
         self.warehouse_root = warehouse_root
 
     def _table(self, name: str) -> DataFrame:
@@ -168,6 +160,10 @@ class WarehouseModel(CloseModel):
     def fact(self) -> DataFrame:
         return self._table("fact_pnl")
 
+    @cached_property
+    def totals(self) -> DataFrame:
+        return self._table("month_totals")
+
     @cached_property
     def dim_account(self) -> DataFrame:
         return self._table("dim_account")

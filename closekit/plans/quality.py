@@ -44,23 +44,23 @@ def expected_actual_rows(spark: SparkSession, root: str) -> int:
 
 
 def close_quality_gate(spark: SparkSession, root: str, expected_rows: int | None = None,
-                       budget_year: int = config.DEFAULT_BUDGET_YEAR, fact: DataFrame | None = None) -> DataFrame:
+                       budget_year: int = config.DEFAULT_BUDGET_YEAR) -> DataFrame:
     """Run the six checks over fact_pnl, report all of them, and raise when any fails.
 
     expected_rows defaults to the distinct ledger lines, counted independently of
     the fact build, which is what the load reports.
     """
-    model = CloseModel.at(spark, root, staged=fact is None)
+    model = CloseModel.at(spark, root, staged=True)
     if expected_rows is None:
         expected_rows = expected_actual_rows(spark, root)
-    rows = run_checks(fact if fact is not None else model.fact, model.sources.volume_price(), expected_rows, budget_year)
+    rows = run_checks(model.totals, model.sources.volume_price(), expected_rows, budget_year)
     return spark.createDataFrame(rows, quality_report_schema())
 
 
-def run_checks(fact: DataFrame, volume_price: DataFrame, expected_rows: int,
+def run_checks(totals: DataFrame, volume_price: DataFrame, expected_rows: int,
                budget_year: int = config.DEFAULT_BUDGET_YEAR) -> list[Row]:
-    """Evaluate and report all six checks, then raise QualityGateFailed when any failed."""
-    rows = quality.quality_report(fact, volume_price, expected_rows, budget_year).orderBy("check_id").collect()
+    """Evaluate all six checks on the fact's monthly totals, report them, and raise QualityGateFailed when any failed."""
+    rows = quality.quality_report(totals, volume_price, expected_rows, budget_year).orderBy("check_id").collect()
     for r in rows:
         print(f"[{'PASS' if r.passed else 'FAIL'}] {r.check_id}. {r.check} observed={r.observed}")
     failed = [r for r in rows if not r.passed]

@@ -183,5 +183,4 @@ def close_variance_analysis(spark: SparkSession, root: str, out_root: str | None
     out_root = out_root or job_folder(spark, "analysis")
     model = CloseModel.at(spark, root, staged=True)
     paths = write_variance_analysis(model, out_root)
-    model.release()
     return spark.read.parquet(paths["close_variance_analysis"])

@@ -72,6 +72,17 @@ FACT_PNL = T.StructType([
     T.StructField("scenario", T.StringType()),
 ])
 
+MONTH_TOTALS = T.StructType([
+    T.StructField("period", T.StringType()),
+    T.StructField("scenario", T.StringType()),
+    T.StructField("cost_center", T.StringType()),
+    T.StructField("account", T.StringType()),
+    T.StructField("pnl_group", T.StringType()),
+    T.StructField("n", T.LongType()),
+    T.StructField("amount", MONEY),
+    T.StructField("mark", T.DecimalType(38, 0)),
+])
+
 DIM_ACCOUNT = T.StructType([
     T.StructField("account", T.StringType()),
     T.StructField("pnl_group", T.StringType()),

@@ -48,13 +48,19 @@ def test_ledger_scan_reads_only_needed_columns(spark):
 def test_period_filter_prunes_warehouse_partitions(spark, scratch):
     out = tempfile.mkdtemp(prefix="plan-wh-", dir=scratch)
     model = CloseModel.at(spark, data_dir("sf0.001"))
-    warehouse.write_warehouse(warehouse.build_warehouse(model).tables(), out)
+    warehouse.build_warehouse(model, out).publish()
     fact = warehouse.read_warehouse(spark, out, "fact_pnl").where("period = '2026-09'")
     plan = plan_of(fact)
     assert "PartitionFilters: [isnotnull(period" in plan and "2026-09" in plan
     assert fact.count() == model.fact.where("period = '2026-09'").count() > 0
 
 
+def test_fact_build_moves_no_memos(spark):
+    plan = plan_of(warehouse.CloseModel.at(spark, data_dir("sf0.001")).fact)
+    exchanged = [part.split("\n\n")[0] for part in plan.split(") Exchange")[1:]]
+    assert exchanged and all("memo" not in part and "document_no" not in part for part in exchanged)
+
+
 def test_top_k_is_limited_before_the_shuffle(spark):
     plan = plan_of(reporting.top_store_beats(spark, data_dir("sf0.001")))
     assert "WindowGroupLimit" in plan

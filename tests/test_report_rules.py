@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from closekit.functions.reporting import format_figure, millions
 from closekit.operators import bridge, pivots, quality, stores
+from closekit.operators.totals import month_totals
 
 FACT = "period string, cost_center string, account string, pnl_group string, amount decimal(20,2), scenario string"
 
@@ -120,12 +121,8 @@ def test_tie_out_and_coverage_checks(spark):
                       4: ("group_not_null", True), 5: ("budget_complete", False), 6: ("cost_center_not_null", True)}
 
 
-def test_individual_checks_agree_with_the_report(spark):
-    f = fact(spark, [("p1", "A", "Revenue", "101", "Actual"), ("p1", None, "COGS", "1", "Budget")])
+def test_checks_of_the_totals_equal_those_of_the_fact(spark):
+    f = fact(spark, [("p1", "A", "Revenue", "101", "Actual"), ("p1", "A", "Revenue", "7", "Actual"), (None, "A", "COGS", None, "Actual"),
+                     ("p1", None, "COGS", "1", "Budget"), ("2026-01", "B", None, "5", "Budget")])
     vp = spark.createDataFrame([("A", "p1", "Food", 1, 100, 100)], SALES)
-    singles = (quality.check_revenue_tie_out(f, vp).unionByName(quality.check_row_count(f, 1))
-               .unionByName(quality.check_period_not_null(f)).unionByName(quality.check_group_not_null(f))
-               .unionByName(quality.check_budget_complete(f, 2026)).unionByName(quality.check_cost_center_not_null(f)))
-    assert sorted(singles.collect()) == sorted(quality.quality_report(f, vp, 1, 2026).collect())
-    latest = quality.check_latest_period(f, "p1").first()
-    assert latest.passed and latest.observed == "p1"
+    assert sorted(quality.quality_report(month_totals(f), vp, 3, 2026).collect()) == sorted(quality.quality_report(f, vp, 3, 2026).collect())
