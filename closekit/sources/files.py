@@ -5,32 +5,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from closekit import config, schemas
+from closekit import schemas
+from closekit.sources.large_csv import read_large_csv
 from closekit.sources.tables import null_token_ledger
 
-LEDGER_CSV = T.StructType(
-    [T.StructField("line_id", T.StringType())]
-    + [T.StructField(c, T.StringType()) for c in config.LEDGER_TEXT_COLUMNS]
-    + [T.StructField("extracted_at", T.StringType())]
-)
-
 
 def read_ledger_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Raw ledger CSV extracts (header row), every column read as text so the dirt stays intact.
+    """The raw ledger from one CSV file of any size, with the columns and null tokens of the ledger table.
 
-    line_id and extracted_at are then typed; null tokens in the text columns become nulls.
-    Spark's CSV reader would otherwise keep 'N/A' and friends as text.  A header in another order fails the
-    read; closekit.sources.close_files takes columns by name.
+    All other text stays as it is in the file.  A line_id or extracted_at that can't be read fails the load.
     """
-    raw = (spark.read.schema(LEDGER_CSV).option("header", True).option("enforceSchema", False).option("mode", "FAILFAST")
-           .option("nullValue", None).option("emptyValue", "").option("multiLine", True).csv(path))
-    typed = raw.withColumns({
-        "line_id": F.col("line_id").cast("bigint"),
-        "extracted_at": F.col("extracted_at").cast("timestamp"),
-    })
-    return null_token_ledger(typed)
+    typed = ("line_id", "extracted_at")
+    raw = read_large_csv(spark, path, [f.name for f in schemas.GL_LINES])
+    return null_token_ledger(raw.select(*[
+        F.when(F.col(f.name) != "", F.col(f.name)).cast(f.dataType).alias(f.name) if f.name in typed else f.name
+        for f in schemas.GL_LINES]))
 
 
 def read_volume_price_csv(spark: SparkSession, path: str) -> DataFrame:
