@@ -56,12 +56,12 @@ def dedup_audit(raw: DataFrame) -> DataFrame:
     ).withColumn("removed", F.col("rows_before") - F.col("rows_after"))
 
 
-def clean_ledger(lines: DataFrame, strict: bool = True) -> DataFrame:
+def clean_ledger(lines: DataFrame, strict: bool = True, also: Sequence[str] = ()) -> DataFrame:
     """Parse amount and posting date and normalise account and cost centre of each line.
 
     With strict=True a non-null amount or any posting date that cannot be read
     raises inside the plan, so no job built on it can publish half-read figures.
-    Document and memo are kept if the lines have them.
+    Document and memo are kept if the lines have them, and the columns named in also as they are.
     """
     amount = parse_amount("amount_vnd")
     posting_day = parse_posting_date("posting_date")
@@ -84,6 +84,7 @@ def clean_ledger(lines: DataFrame, strict: bool = True) -> DataFrame:
         normalize_account("account_name").alias("account"),
         amount.alias("amount"),
         *as_is[1:],
+        *also,
     )
 
 

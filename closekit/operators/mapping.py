@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -59,11 +61,11 @@ def apply_sign_convention(df: DataFrame, credit_groups: tuple[str, ...] = config
     return df.withColumn("amount", amount.cast(AMOUNT))
 
 
-def actual_fact_rows(clean: DataFrame, lookup: DataFrame) -> DataFrame:
+def actual_fact_rows(clean: DataFrame, lookup: DataFrame, also: Sequence[str] = ()) -> DataFrame:
     """The Actual scenario of the fact: one row per cleaned ledger line, mapped and signed."""
     signed = apply_sign_convention(map_accounts(clean, lookup))
     return signed.select("line_id", "period", "cost_center", "account", "pnl_group", "amount",
-                         F.lit(config.ACTUAL).alias("scenario"))
+                         F.lit(config.ACTUAL).alias("scenario"), *also)
 
 
 def to_fact(df: DataFrame) -> DataFrame:

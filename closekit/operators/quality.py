@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closekit import config
+from closekit.operators.slices import slice_fact
 from closekit.operators.totals import count_rows
 from closekit.schemas import MONEY
 
@@ -17,7 +18,7 @@ def tie_out_by_period(fact: DataFrame, volume_price: DataFrame) -> DataFrame:
 
     Both sides are aggregated to one row per period before the join.
     """
-    fact_rev = (fact.where((F.col("scenario") == config.ACTUAL) & (F.col("pnl_group") == config.REVENUE))
+    fact_rev = (slice_fact(fact, scenario=config.ACTUAL, groups=[config.REVENUE])
                 .groupBy("period").agg(F.coalesce(F.sum("amount"), F.lit(0)).cast(MONEY).alias("fact_revenue")))
     source_rev = volume_price.groupBy("period").agg(
         F.sum(F.col("revenue").cast("decimal(20,0)")).cast(MONEY).alias("source_revenue"))
@@ -31,7 +32,7 @@ def tie_out_all_periods(fact: DataFrame, volume_price: DataFrame) -> DataFrame:
     The stricter companion of the shared-period tie-out: a period the ledger
     lacks, or one the point-of-sale extract lacks, shows with a null side.
     """
-    fact_rev = (fact.where((F.col("scenario") == config.ACTUAL) & (F.col("pnl_group") == config.REVENUE))
+    fact_rev = (slice_fact(fact, scenario=config.ACTUAL, groups=[config.REVENUE])
                 .groupBy("period").agg(F.coalesce(F.sum("amount"), F.lit(0)).cast(MONEY).alias("fact_revenue")))
     source_rev = volume_price.groupBy("period").agg(
         F.sum(F.col("revenue").cast("decimal(20,0)")).cast(MONEY).alias("source_revenue"))
@@ -69,7 +70,7 @@ def tie_out_check(tie_out: DataFrame, tolerance=config.TIE_OUT_TOLERANCE) -> Dat
 
 def budget_month_coverage(fact: DataFrame, budget_year: int = config.DEFAULT_BUDGET_YEAR) -> DataFrame:
     """Distinct budgeted months per cost centre and account in the budget year, null amounts included."""
-    budget = fact.where((F.col("scenario") == config.BUDGET) & F.col("period").startswith(str(budget_year)))
+    budget = slice_fact(fact, scenario=config.BUDGET, year=budget_year)
     return (budget.groupBy("cost_center", "account").agg(F.count_distinct("period").cast("bigint").alias("months"))
             .withColumn("complete", F.col("months") == 12))
 

@@ -1,4 +1,4 @@
-"""Slicing the fact by period, scenario, group or year, and the set operations over period keys."""
+"""Slices of the fact, its totals and reports."""
 
 from __future__ import annotations
 
@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 
 def slice_fact(df: DataFrame, period: str | None = None, scenario: str | None = None,
-               groups: Iterable[str] | None = None, year: int | str | None = None) -> DataFrame:
-    """Rows of one period, scenario, set of P&L groups and/or year (period prefix).
+               groups: Iterable[str] | None = None, year: int | str | None = None,
+               cost_center: str | None = None) -> DataFrame:
+    """Rows of one period, scenario, set of P&L groups, year (period prefix) and/or cost centre.
 
     Plain column predicates, so on a warehouse table partitioned by period the
     period and year filters prune partitions at the scan.
@@ -24,10 +25,6 @@ def slice_fact(df: DataFrame, period: str | None = None, scenario: str | None =
         cond = cond & F.col("pnl_group").isin(list(groups))
     if year is not None:
         cond = cond & F.col("period").startswith(str(year))
+    if cost_center is not None:
+        cond = cond & (F.col("cost_center") == cost_center)
     return df.where(cond)
-
-
-def common_periods(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Periods present in both inputs (set intersection, nulls excluded)."""
-    return (left.select("period").where(F.col("period").isNotNull())
-            .intersect(right.select("period").where(F.col("period").isNotNull())))

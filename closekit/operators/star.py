@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closekit import config
@@ -58,6 +58,37 @@ def region_pnl_by_quarter(star: DataFrame) -> DataFrame:
             .withColumn("variance", (F.col("actual") - F.col("budget")).cast(MONEY)))
 
 
+# Levels of the dashboard's hierarchies, coarsest first, with the columns that name a row at each.
+TIME_LEVELS = {"year": ["year"], "quarter": ["year", "quarter"], "period": ["year", "quarter", "period"]}
+PLACE_LEVELS = {"company": [], "region": ["region"], "cost_center": ["region", "cost_center"]}
+LINE_LEVELS = {"pnl_group": ["pnl_group"], "sub_group": ["pnl_group", "sub_group"],
+               "account": ["pnl_group", "sub_group", "account"]}
+
+
+def drilldown_cube(star: DataFrame) -> DataFrame:
+    """Actual, budget and variance at every combination of time, place and line level, in one aggregation.
+
+    Columns below a row's level are null.  A null above it is a value of its own, such as the region of a cost centre
+    without a dimension row: the level columns tell the two apart.
+    """
+    hierarchies = {"time_level": TIME_LEVELS, "place_level": PLACE_LEVELS, "line_level": LINE_LEVELS}
+    sets = [t + p + a for t in TIME_LEVELS.values() for p in PLACE_LEVELS.values() for a in LINE_LEVELS.values()]
+    keys = [c for levels in hierarchies.values() for c in list(levels.values())[-1]]
+
+    def level(levels: dict[str, list[str]]) -> Column:
+        # The finest column that the row is grouped by names its level.
+        name = F.lit(next(iter(levels)))
+        for finer, columns in levels.items():
+            name = F.when(F.grouping(columns[-1]) == 0, F.lit(finer)).otherwise(name) if columns else name
+        return name
+
+    total = lambda s: F.coalesce(F.sum(F.when(F.col("scenario") == s, F.col("amount"))), F.lit(0)).cast(MONEY)
+    return (star.groupingSets(sets, *keys)
+            .agg(*[level(levels).alias(name) for name, levels in hierarchies.items()],
+                 total(config.ACTUAL).alias("actual"), total(config.BUDGET).alias("budget"))
+            .select(*hierarchies, *keys, "actual", "budget", (F.col("actual") - F.col("budget")).cast(MONEY).alias("variance")))
+
+
 def star_key_coverage(fact: DataFrame, dim_account: DataFrame, dim_costcenter: DataFrame,
                       dim_date: DataFrame) -> DataFrame:
     """Per dimension: fact rows whose key is null or unknown to it, and the distinct unknown keys.

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from closekit import config
 from closekit.functions.reporting import millions, pct_1dp
 from closekit.operators import bridge, guardrail, stores
+from closekit.operators.slices import slice_fact
 from closekit.plans.model import CloseModel
 from closekit.plans.reporting import headline_frame
 from closekit.plans.workspace import job_folder, stage_table
@@ -27,12 +28,16 @@ def _store_list(top: DataFrame, name: str) -> DataFrame:
                     lambda s: F.struct(s["cost_center"].alias("store"), s["var_m"].alias("var_m"))).alias(name))
 
 
-def build_payload(model: CloseModel, k: int = config.DEFAULT_TOP_K) -> DataFrame:
-    """One nested payload record per fact period, rounded last from the exact figures."""
+def build_payload(model: CloseModel, k: int = config.DEFAULT_TOP_K, variance: DataFrame | None = None) -> DataFrame:
+    """One nested payload record per fact period, rounded last from the exact figures.
+
+    The store lists come from variance (period, cost_center, variance), by default the ledger's revenue variance.
+    """
+    variance = model.store_variance if variance is None else variance
     h = headline_frame(model)
     totals = bridge.bridge_totals(model.bridge_effects).select("period", "volume_effect", "price_effect")
-    misses = _store_list(stores.top_misses(model.store_variance, k), "top_store_misses")
-    beats = _store_list(stores.top_beats(model.store_variance, k), "top_store_beats")
+    misses = _store_list(stores.top_misses(variance, k), "top_store_misses")
+    beats = _store_list(stores.top_beats(variance, k), "top_store_beats")
     empty = F.array().cast("array<struct<store:string,var_m:bigint>>")
     joined = h.join(totals, "period", "left").join(misses, "period", "left").join(beats, "period", "left")
     return joined.select(
@@ -64,6 +69,22 @@ def variance_payload(spark: SparkSession, root: str, out_path: str | None = None
     return spark.read.schema(payload.schema).json(out_path)
 
 
+def variance_payload_restated(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
+    """The payload with stores judged by point-of-sale revenue, so revenue booked as UNASSIGNED counts where it was earned.
+
+    unassigned_revenue_m tells how much revenue the ledger still lacks a store for.
+    """
+    out_path = out_path or os.path.join(job_folder(spark, "payload"), "variance_payload_restated")
+    model = CloseModel.at(spark, root, staged=True)
+    restated = stores.restated_variance(model.revenue_fact, model.sources.volume_price()).where("rank is not null")
+    unassigned = slice_fact(model.store_variance, cost_center=config.UNASSIGNED).select(
+        "period", millions("actual").alias("unassigned_revenue_m"))
+    payload = build_payload(model, variance=restated.select("period", "cost_center", F.col("restated_variance").alias("variance")))
+    payload = payload.join(unassigned, "period", "left").fillna(0, ["unassigned_revenue_m"])
+    write_payload(payload, out_path)
+    return spark.read.schema(payload.schema).json(out_path)
+
+
 def commentary_numbers(spark: SparkSession, root: str) -> DataFrame:
     """Every figure written in each commentary, after hiding store codes, dates and years."""
     return guardrail.commentary_numbers(CloseSources(spark, root).commentary())

@@ -143,7 +143,7 @@ def late_postings(lines: DataFrame, lookup: DataFrame, grace_days: int = 0) -> D
     cutoff = F.date_add(F.last_day("_day"), grace_days + 1)
     # Lines without a readable date stay in and fail the strict cleaning.
     late = dated.where(F.coalesce(F.col("extracted_at") >= F.to_timestamp(cutoff), F.lit(True))).drop("_day")
-    clean = ledger_ops.clean_ledger(late, strict=True).join(late.select("line_id", "extracted_at"), "line_id")
+    clean = ledger_ops.clean_ledger(late, strict=True, also=["extracted_at"])
     signed = mapping_ops.apply_sign_convention(mapping_ops.map_accounts(clean, lookup))
     return signed.groupBy("period").agg(
         F.count(F.lit(1)).cast("bigint").alias("late_lines"),

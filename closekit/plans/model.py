@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from closekit import config
 from closekit.functions.cleaning import normalize_account
 from closekit.operators import bridge, budget, dimensions, ledger, mapping, pivots, stores
+from closekit.operators.slices import slice_fact
 from closekit.operators.totals import month_totals
 from closekit.plans.workspace import stage_table
 from closekit.sources.tables import CloseSources
@@ -136,7 +137,7 @@ class CloseModel:
     def revenue_fact(self) -> DataFrame:
         """Revenue of the fact: from the totals if they are kept, else its rows, filtered before copy removal."""
         if self.staged:
-            return self.totals.where(F.col("pnl_group") == config.REVENUE)
+            return slice_fact(self.totals, groups=[config.REVENUE])
         return self.fact_of_groups((config.REVENUE,))
 
     @cached_property

@@ -79,6 +79,12 @@ def region_pnl_by_quarter(spark: SparkSession, root: str) -> DataFrame:
     return star.region_pnl_by_quarter(_star(CloseModel.at(spark, root)))
 
 
+def dashboard_drilldown_cube(spark: SparkSession, root: str) -> DataFrame:
+    """Actual against budget with subtotals at every level of calendar, store and account hierarchy."""
+    model = CloseModel.at(spark, root)
+    return star.drilldown_cube(star.star_fact_view(model.totals, model.lookup, model.dim_costcenter))
+
+
 def store_revenue_variance(spark: SparkSession, root: str) -> DataFrame:
     """Revenue actual against budget per period and cost centre, with the store name."""
     return CloseModel.at(spark, root).store_variance

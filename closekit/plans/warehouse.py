@@ -15,6 +15,7 @@ from closekit import config, schemas
 from closekit.functions.cleaning import parse_posting_date, to_period
 from closekit.operators import dimensions, ledger, mapping, pivots, star
 from closekit.operators.budget import budget_fact_rows
+from closekit.operators.slices import slice_fact
 from closekit.operators.totals import changed_periods, count_rows, month_totals
 from closekit.plans.model import CloseModel
 from closekit.plans.versions import NewVersion, read_published
@@ -175,7 +176,7 @@ def reclose_period(spark: SparkSession, root: str, period: str = config.DEFAULT_
         warehouse_root = job_folder(spark, "reclose")
         build_warehouse(model, warehouse_root).publish()
     reclose_months(model, [period], warehouse_root)
-    return read_warehouse(spark, warehouse_root, "fact_pnl").where(F.col("period") == period)
+    return slice_fact(read_warehouse(spark, warehouse_root, "fact_pnl"), period=period)
 
 
 def catch_up(model: CloseModel, warehouse_root: str) -> DataFrame:

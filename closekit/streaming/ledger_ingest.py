@@ -1,28 +1,28 @@
 """Continuous ledger ingest: copies removed against everything loaded before, fact kept current.
 
-Ledger extract files are read as a stream.  A re-sent copy can arrive months later and in any order, but it has
-the posting date of its original, so a batch need only be compared with the stored lines of its own periods.
-Those periods are written anew from the lines left after copy removal, so a later copy with a lower line_id
-takes the place of the one loaded before.
-
-Below the ingest folder, lines (raw) and fact (cleaned and mapped) hold one version of a period for each batch
-that touched it, and versions lists them.  A batch is listed last, after its rows are written.  Readers take the
-latest listed version of each period; a batch that stopped half-way is written over when it runs again, and a
-listed one is passed over.  So a stop and restart at any point neither loses nor repeats a row.
+Ledger extract files are read as a stream.  A batch adds its own lines, cleaned and mapped, and rewrites no month.  A
+line carries a digest of its raw text.  A re-sent copy can arrive months later and in any order, but it has the same
+digest and posting date as its original, so readers keep the lowest line_id of each digest within a month.
+
+What batches added to a month is merged step by step: when it has MERGED_AT additions of similar size, they become
+one.  A line is thus rewritten once for each size, not for each batch, and a month never has many additions.  A batch
+and its merges become visible together, with the number of the batch.  One that stopped half-way runs again as if it
+had never begun, and one that is already in changes nothing, so a restart neither loses nor repeats a row.
 """
 
 from __future__ import annotations
 
 import os
+from collections import defaultdict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from closekit import schemas
-from closekit.functions.cleaning import parse_posting_date, to_period
-from closekit.operators.ledger import clean_ledger, dedup_ledger
+from closekit.operators.ledger import DEDUP_KEY, clean_ledger, text_digest
 from closekit.operators.mapping import actual_fact_rows, chart_lookup
+from closekit.plans.versions import NewVersion, Part, read_published
 from closekit.plans.workspace import job_folder
 from closekit.sources.tables import null_token_ledger, read_table, stream_glob, table_path
 
@@ -36,52 +36,41 @@ FACT_ROWS = T.StructType([
     T.StructField("scenario", T.StringType()),
 ])
 
-_VERSION = T.StructType([T.StructField("period", T.StringType()), T.StructField("batch", T.LongType())])
-_STORED = {
-    "lines": T.StructType([*schemas.GL_LINES.fields, *_VERSION.fields]),
-    "fact": T.StructType([*FACT_ROWS.fields, _VERSION["batch"]]),
-    "versions": _VERSION,
-}
+STORED_LINES = T.StructType([T.StructField("digest", T.BinaryType()), *FACT_ROWS.fields])
 
+# So many additions of similar size to a month become one; also the ratio between sizes.
+MERGED_AT = 8
 
-def _write(df: DataFrame, folder: str, table: str, mode: str = "overwrite") -> None:
-    """Write the versions of periods that df holds, in place of what an interrupted run of the same batch left."""
-    partitions = ["batch"] if table == "versions" else ["period", "batch"]
-    (df.write.mode(mode).option("partitionOverwriteMode", "dynamic").partitionBy(*partitions)
-     .parquet(os.path.join(folder, table)))
 
+def _without_copies(lines: DataFrame) -> DataFrame:
+    """One line of each digest, the one with the lowest line_id; copies are equal in all else."""
+    others = [c for c in STORED_LINES.fieldNames() if c != "line_id"]
+    return lines.groupBy(*others).agg(F.min("line_id").alias("line_id")).select(*STORED_LINES.fieldNames())
 
-def _read(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    return spark.read.schema(_STORED[table]).parquet(os.path.join(folder, table))
 
-
-def _latest(spark: SparkSession, folder: str) -> DataFrame:
-    """The latest listed version of each period: one row per month loaded."""
-    return _read(spark, folder, "versions").groupBy("period").agg(F.max("batch").alias("batch"))
-
-
-def _of_versions(rows: DataFrame, versions: DataFrame) -> DataFrame:
-    same = rows["period"].eqNullSafe(versions["period"]) & (rows["batch"] == versions["batch"])
-    return rows.join(versions, same, "left_semi")
+def _additions_to_merge(parts: dict[Part, int]) -> list[Part]:
+    """The additions of each month and size that have become too many."""
+    alike = defaultdict(list)
+    for part, n in parts.items():
+        size = 0
+        while n >= MERGED_AT:
+            n, size = n // MERGED_AT, size + 1
+        alike[part.period, size].append(part)
+    return [part for own in alike.values() if len(own) >= MERGED_AT for part in own]
 
 
 def merge_batch(spark: SparkSession, arrived: DataFrame, number: int, coa: DataFrame, folder: str) -> None:
-    """Merge newly arrived raw lines into the stored lines and the fact; a batch already listed changes nothing."""
-    if not _read(spark, folder, "versions").where(F.col("batch") == number).isEmpty():
+    """Add newly arrived raw lines to those loaded before; a batch that is already in changes nothing."""
+    version = NewVersion(spark, folder, keep=True)
+    if version.note is not None and int(version.note) >= number:
         return
-    arrived = null_token_ledger(arrived)
-    period = to_period(parse_posting_date("posting_date"))
-    touched = arrived.select(period.alias("touched")).distinct()
-    latest = _latest(spark, folder)
-    latest = latest.join(touched, latest["period"].eqNullSafe(touched["touched"]), "left_semi")
-    stored = _of_versions(_read(spark, folder, "lines"), latest).select(*arrived.columns)
-    lines = dedup_ledger(stored.unionByName(arrived)).withColumns({"period": period, "batch": F.lit(number).cast("bigint")})
-    _write(lines.hint("rebalance", "period"), folder, "lines")
-
-    merged = _read(spark, folder, "lines").where(F.col("batch") == number)
-    fact = actual_fact_rows(clean_ledger(merged, strict=True), chart_lookup(coa))
-    _write(fact.withColumn("batch", F.lit(number).cast("bigint")), folder, "fact")
-    _write(merged.select("period", "batch").distinct().coalesce(1), folder, "versions")
+    raw = null_token_ledger(arrived).withColumn("digest", text_digest(DEDUP_KEY))
+    rows = actual_fact_rows(clean_ledger(raw, strict=True, also=["digest"]), chart_lookup(coa), also=["digest"])
+    version.add_periods("lines", _without_copies(rows))
+    # A merge may complete a set of the next size.
+    while many := _additions_to_merge(version.parts):
+        version.replace("lines", many, _without_copies(version.read("lines", STORED_LINES, many)))
+    version.publish(note=str(number))
 
 
 def start_ingest(spark: SparkSession, source: str, coa: DataFrame, folder: str, checkpoint: str,
@@ -90,8 +79,6 @@ def start_ingest(spark: SparkSession, source: str, coa: DataFrame, folder: str,
 
     Extracts may arrive in any order.  A folder and its checkpoint belong together: start a new one with a new one.
     """
-    for table, schema in _STORED.items():
-        _write(spark.createDataFrame([], schema), folder, table, mode="ignore")
     reader = spark.readStream.schema(schemas.GL_LINES)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
@@ -103,7 +90,7 @@ def start_ingest(spark: SparkSession, source: str, coa: DataFrame, folder: str,
 
 def read_ingested(spark: SparkSession, folder: str) -> DataFrame:
     """The Actual fact rows of all lines loaded so far."""
-    return _of_versions(_read(spark, folder, "fact"), _latest(spark, folder)).select(*FACT_ROWS.fieldNames())
+    return _without_copies(read_published(spark, folder, "lines", STORED_LINES)).select(*FACT_ROWS.fieldNames())
 
 
 def incremental_ledger_ingest(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:

@@ -199,15 +199,13 @@ def test_period_labels_as_column(spark):
     assert got == ["2026-09", "2026-09", "1969-01", "2068-12", None, None, None]
 
 
-def test_slices_and_common_periods(spark):
-    from closekit.operators.slices import common_periods, slice_fact
+def test_slices(spark):
+    from closekit.operators.slices import slice_fact
     f = spark.createDataFrame([("2026-09", "Actual", "Revenue"), ("2026-08", "Budget", "COGS"), ("2025-09", "Actual", "COGS"),
                                (None, "Actual", "COGS")], "period string, scenario string, pnl_group string")
     assert slice_fact(f, period="2026-09").count() == 1
     assert slice_fact(f, year=2026, scenario="Budget").count() == 1
     assert slice_fact(f, groups=["COGS"], scenario="Actual").count() == 2
-    other = spark.createDataFrame([("2026-09",), ("2024-01",), (None,)], "period string")
-    assert [r.period for r in common_periods(f, other).collect()] == ["2026-09"]
 
 
 def test_late_postings_cut_off_at_month_end(spark):

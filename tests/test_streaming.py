@@ -6,11 +6,14 @@ import os
 import shutil
 import tempfile
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from closekit.plans import commentary, ledger
-from closekit.sources.tables import read_table
+from closekit.plans.model import CloseModel
+from closekit.plans.versions import NewVersion
+from closekit.sources.tables import null_token_ledger, read_table
 from closekit.streaming import commentary_stream, ledger_ingest
 from tests.compare import assert_same_rows
 from tests.conftest import data_dir
@@ -84,12 +87,10 @@ def test_interrupted_batch_leaves_no_trace_and_runs_again(spark, scratch):
     root = data_dir("sf0.001")
     folder = tempfile.mkdtemp(prefix="again-", dir=scratch)
     lines, coa = read_table(spark, root, "gl_lines"), read_table(spark, root, "coa_accounts")
-    for table, schema in ledger_ingest._STORED.items():
-        ledger_ingest._write(spark.createDataFrame([], schema), folder, table, mode="ignore")
     early, late = lines.where("line_id % 2 = 1"), lines.where("line_id % 2 = 0")
     ledger_ingest.merge_batch(spark, early, 0, coa, folder)
     before = ledger_ingest.read_ingested(spark, folder).collect()
-    # A chart with two groups for one account stops the batch after its raw lines are written.
+    # A chart with two groups for one account stops the batch.
     conflicting = coa.unionByName(coa.withColumn("pnl_group", F.lit("COGS")))
     with pytest.raises(Exception, match="conflicting chart"):
         ledger_ingest.merge_batch(spark, late, 1, conflicting, folder)
@@ -98,3 +99,37 @@ def test_interrupted_batch_leaves_no_trace_and_runs_again(spark, scratch):
         ledger_ingest.merge_batch(spark, late, 1, coa, folder)
     assert_same_rows(ledger_ingest.read_ingested(spark, folder).collect(), ledger.actual_fact_rows(spark, root).collect(),
                      "after the batch ran again")
+
+
+def _stored(folder):
+    """(folders, rows) of all additions on disk, listed or not."""
+    found = {os.path.dirname(os.path.join(path, f)) for path, _, files in os.walk(os.path.join(folder, "lines"))
+             for f in files if f.endswith(".parquet")}
+    return found, sum(pq.read_metadata(os.path.join(d, f)).num_rows for d in found for f in os.listdir(d) if f.endswith(".parquet"))
+
+
+def test_small_batches_are_merged_and_replaced_files_removed(spark, scratch, monkeypatch):
+    monkeypatch.setattr(ledger_ingest, "MERGED_AT", 3)
+    folder = tempfile.mkdtemp(prefix="small-", dir=scratch)
+    root = data_dir("sf0.001")
+    coa = read_table(spark, root, "coa_accounts")
+    lines = read_table(spark, root, "gl_lines").where("posting_date LIKE '2026-0_-1_'").cache()
+    batches = 12
+    for number in range(batches):
+        # A third of each batch comes again in the next one.
+        part = lines.where((F.col("line_id") % batches == number) | ((F.col("line_id") % batches == number - 1) & (F.col("line_id") % 3 == 0)))
+        if number == 7:
+            # The run stops while it merges; the batch then runs again.
+            with monkeypatch.context() as stop:
+                stop.setattr(NewVersion, "publish", lambda *a, **k: (_ for _ in ()).throw(OSError("stopped")))
+                with pytest.raises(OSError, match="stopped"):
+                    ledger_ingest.merge_batch(spark, part, number, coa, folder)
+        ledger_ingest.merge_batch(spark, part, number, coa, folder)
+    found = ledger_ingest.read_ingested(spark, folder)
+    batch = CloseModel.at(spark, root)
+    batch.raw_ledger = null_token_ledger(lines)
+    assert_same_rows(found.collect(), batch.actual.collect(), "merged")
+    folders, rows = _stored(folder)
+    months = found.select("period").distinct().count()
+    assert len(folders) <= months * 2 * 6 and rows <= 3 * found.count()
+    assert len(os.listdir(os.path.join(folder, "published"))) == 2
