@@ -2,8 +2,8 @@
 
 The rules find e-mail addresses, IP addresses, payment cards and phone numbers exactly.  The field labels every
 word of a text that holds a digit or an at sign (others cannot be of these kinds).  Neighbouring words share a
-chain potential; words that repeat, or repeat but for their punctuation, share a skip potential however far
-apart they stand.  Loopy belief propagation then settles one consistent label per entity over the whole text,
+chain potential; words that repeat, or repeat but for their punctuation, and numbers that end in the same digits
+however they are written, share a skip potential however far apart they stand.  Loopy belief propagation then settles one consistent label per entity over the whole text,
 so a number seen once in full is also found where it is written in another way.  Rule matches are fixed
 evidence and are never changed; the field only adds spans outside them.
 """
@@ -27,10 +27,19 @@ KINDS = ("email", "ip", "card", "phone")
 # Documents, at most about this many, on which the field's weights are fitted with the rules' matches as labels.
 TRAINING_DOCUMENTS = 20_000
 
+# Texts with more words that may be personal data don't take part in the fit; they are searched like all others.
+TRAINING_WORDS = 200
+
 # An added span needs this probability after message passing.
 MIN_PROBABILITY = 0.95
 
 MESSAGE_ROUNDS = 10
+
+# Numbers of at least so many digits are the same if so many last ones are, with or without a country code.
+NUMBER_DIGITS = 9
+
+# Log odds that two words of one number have the same label.
+SAME_NUMBER = 12.0
 FEATURE_SLOTS = 1 << 12
 
 _LOCAL_PART = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -116,6 +125,29 @@ class Field:
             if form in last_seen and len(form) >= 6:
                 self.links.append((last_seen[form], node, 1))
             last_seen[form] = node
+        self._link_numbers(text)
+
+    def _link_numbers(self, text: str) -> None:
+        """Link numbers with the same last digits, whatever separators and words they are written in.
+
+        Words that follow each other closely make one number.  Each of its words is linked to the first word of the
+        number seen before, so a kind known for one way of writing holds for the others.
+        """
+        runs: list[list[int]] = []
+        for node, (start, end) in enumerate(self.places):
+            if not any(map(str.isdigit, text[start:end])) or "@" in text[start:end]:
+                continue
+            close = runs and runs[-1][-1] == node - 1 and start - self.places[node - 1][1] <= 2
+            if close and not set(text[self.places[node - 1][1]:start]) & set(",;\n"):
+                runs[-1].append(node)
+            else:
+                runs.append([node])
+        seen: dict[str, int] = {}
+        for run in runs:
+            digits = "".join(filter(str.isdigit, text[self.places[run[0]][0]:self.places[run[-1]][1]]))
+            if len(digits) >= NUMBER_DIGITS:
+                first = seen.setdefault(digits[-NUMBER_DIGITS:], run[0])
+                self.links += [(first, node, 2) for node in run if node != first]
 
     @staticmethod
     def _features(word: str, gap: str | None) -> list[int]:
@@ -135,12 +167,15 @@ def _log_sum(x: np.ndarray, axis: int) -> np.ndarray:
 
 
 def fit_weights(features: np.ndarray, labels: np.ndarray, links: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Piecewise training: logistic weights for single words, association of label pairs for both link kinds.
+    """Piecewise training: logistic weights for single words, association of label pairs for neighbours and repeats.
+
+    Words of one number get the fixed potential SAME_NUMBER.
 
     Without any labelled word all weights are zero and the field adds nothing.
     """
     k = len(KINDS) + 1
-    weights, pairs = np.zeros((FEATURE_SLOTS, k)), np.zeros((2, k, k))
+    weights, pairs = np.zeros((FEATURE_SLOTS, k)), np.zeros((3, k, k))
+    pairs[2] = np.eye(k) * SAME_NUMBER
     if not labels.any():
         return weights, pairs
     target = np.eye(k)[labels]
@@ -201,22 +236,27 @@ def added_spans(field: Field, known: list[Span], weights: np.ndarray, pairs: np.
     return [tuple(s) for s in found]
 
 
-def fit_on(documents: DataFrame, text: str, limit: int = TRAINING_DOCUMENTS) -> tuple[np.ndarray, np.ndarray]:
-    """Weights fitted on about limit distinct texts, picked by their hash; the rules label their words."""
+def fit_on(documents: DataFrame, text: str, limit: int = TRAINING_DOCUMENTS,
+           words: int = TRAINING_WORDS) -> tuple[np.ndarray, np.ndarray]:
+    """Weights fitted on about limit distinct texts, picked by their hash; the rules label their words.
+
+    Texts with more words of data than given are left out of the fit, which bounds what comes to the driver.
+    """
     total = max(1, documents.agg(F.approx_count_distinct(F.xxhash64(text))).first()[0])
     share = min(1.0, limit / total)
 
     def graphs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             fields = [Field(x, rule_spans(x)) for x in batch.column(0).to_pylist() if x]
-            fields = [f for f in fields if 0 < len(f.places) <= 200]
+            fields = [f for f in fields if 0 < len(f.places) <= words]
             yield pa.RecordBatch.from_arrays(
                 [pa.array([[s for w in f.features for s in w] for f in fields], pa.list_(pa.int32())),
                  pa.array([f.labels for f in fields], pa.list_(pa.int32())),
                  pa.array([[x for link in f.links for x in link] for f in fields], pa.list_(pa.int32()))],
                 ["features", "labels", "links"])
 
-    picked = documents.where(F.pmod(F.xxhash64(text, F.lit("fit")), F.lit(1_000_000)) < int(share * 1_000_000))
+    # The share is taken of the whole range of 64-bit hashes, so it never rounds to nothing.
+    picked = documents.where(F.xxhash64(text, F.lit("fit")) <= min(2**63 - 1, int(share * 2**64) - 2**63))
     rows = picked.select(text).distinct().mapInArrow(graphs, "features array<int>, labels array<int>, links array<int>").collect()
     features, labels, links, n = [], [], [], 0
     # Sorted, so that the weights don't depend on the order in which rows arrive.

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closekit.llm.components import connected_components
+from closekit.llm.joins import join_facts
 from closekit.plans.workspace import stage_table
 from closekit.sources.tables import read_table
 
@@ -203,14 +204,14 @@ def simhash_groups(documents: DataFrame, doc_id: str = "doc_id", text: str = "te
     """
     prints = stage_table(documents.select(F.col(doc_id).alias("doc_id"), fingerprint_column(text, shingle_words).alias("p")),
                          "simhash")
-    smallest = prints.groupBy("p").agg(F.min("doc_id").alias("smallest"))
+    smallest = prints.groupBy("p").agg(F.min("doc_id").alias("smallest"), F.count("*").alias("n"))
     groups = near_duplicate_groups(prints, radius)
     named = groups.join(smallest, "p")
     roots = named.groupBy("component").agg(F.min("smallest").alias("component_id"))
     linked = named.join(roots, "component").select("p", "component_id")
-    group_of = (smallest.join(linked, "p", "left")
-                .select("p", F.coalesce("component_id", "smallest").alias("component_id")))
-    return prints.join(group_of, "p").select(
+    group_of = stage_table(smallest.join(linked, "p", "left")
+                           .select("p", F.coalesce("component_id", "smallest").alias("component_id"), "n"), "simhash-groups")
+    return join_facts(prints, group_of, "p", width=40).select(
         F.col("doc_id").alias(doc_id), F.lower(F.lpad(F.hex("p"), 16, "0")).alias("fingerprint"), "component_id")
 
 
