@@ -230,7 +230,8 @@ def keep_one_of_each_group(documents: DataFrame, doc_id: str = "doc_id", text: s
         fingerprint_column(text).alias("p")), "simhash-rows")
     ids = rows.select("p", F.col("row")[doc_id].alias("id"), "n")
     groups = near_duplicate_groups(ids)
-    kept = (ids.join(groups, "p", "left")
-            .groupBy(F.coalesce("component", "p").alias("component"))
-            .agg(F.min(F.struct(F.col("id").isNull(), "id", "n"))["n"].alias("n")))
+    # Copies share a fingerprint, so each is reduced to its first row before groups are looked up.
+    firsts = ids.groupBy("p").agg(F.min(F.struct(F.col("id").isNull(), "id", "n")).alias("first"))
+    kept = (firsts.join(groups, "p", "left")
+            .groupBy(F.coalesce("component", "p").alias("component")).agg(F.min("first")["n"].alias("n")))
     return rows.join(kept.select("n"), "n", "left_semi").select("row.*")
