@@ -9,6 +9,8 @@ documents causes no skew.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -67,12 +69,13 @@ def allowed_sets(allowed: DataFrame) -> DataFrame:
 
 
 def document_verdicts(docs: DataFrame, allowed_by_period: DataFrame,
-                      tolerance=config.FIGURE_TOLERANCE) -> DataFrame:
+                      tolerance=config.FIGURE_TOLERANCE, also: Sequence[str] = ()) -> DataFrame:
     """One row per document: numbers_found, ascending distinct suspects and passed.
 
     A figure is supported when some allowed value of the document's period lies
     within the tolerance, inclusive, in exact decimal arithmetic.  A document with a
     null period or no payload has every figure suspect; a null figure is always suspect.
+    The columns of docs named in also are kept.
     """
     tol = F.lit(tolerance).cast(FIGURE)
     joined = docs.join(allowed_by_period, "period", "left")
@@ -83,6 +86,7 @@ def document_verdicts(docs: DataFrame, allowed_by_period: DataFrame,
         "doc_id", "period",
         F.size(values).cast("int").alias("numbers_found"),
         F.sort_array(F.array_distinct(suspects)).cast("array<decimal(38,6)>").alias("suspects"),
+        *also,
     ).withColumn("passed", F.size("suspects") == 0)
 
 
@@ -108,6 +112,31 @@ def unsupported_numbers(found: DataFrame, allowed: DataFrame, tolerance=config.F
     return matched.drop("_bucket")
 
 
+def trace_figures(docs: DataFrame, leaves: DataFrame, tolerance=config.FIGURE_TOLERANCE) -> DataFrame:
+    """Every figure of each text with the published number of its period that supports it best.
+
+    A published number supports a figure if it, or its absolute value, lies within the tolerance.  One of the same unit
+    (both percentages or both amounts) goes before any other, then the nearest, then the first path.  Without such a
+    number path, published and unit_agrees are null.
+    """
+    published = leaves.where("value is not null").groupBy("period").agg(
+        F.collect_list(F.struct("path", "value", F.col("path").contains("pct").alias("is_pct"))).alias("published"))
+    tol = F.lit(tolerance).cast(FIGURE)
+
+    def support(token: F.Column) -> F.Column:
+        value = parse_vn_number(token)
+        candidates = F.transform("published", lambda p: F.struct(
+            (p["is_pct"] != token.endswith("%")).alias("unit_differs"),
+            F.least(F.abs(value - p["value"]), F.abs(value - F.abs(p["value"]))).alias("distance"), p["path"], p["value"]))
+        return F.array_min(F.filter(candidates, lambda c: c["distance"] <= tol))
+
+    figures = F.transform(extract_figure_tokens("text"), lambda token, at: F.struct(
+        (at + 1).cast("int").alias("pos"), token.alias("token"), parse_vn_number(token).alias("value"), support(token).alias("best")))
+    return docs.join(published, "period", "left").select("doc_id", F.inline(figures)).select(
+        "doc_id", "pos", "token", "value", F.col("best.path").alias("path"), F.col("best.value").alias("published"),
+        (~F.col("best.unit_differs")).alias("unit_agrees"))
+
+
 def suspect_numbers(verdicts: DataFrame) -> DataFrame:
     """(doc_id, value): one row per document and distinct unsupported figure."""
     return verdicts.select("doc_id", F.explode("suspects").alias("value"))

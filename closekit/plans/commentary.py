@@ -163,6 +163,13 @@ def commentary_suspect_numbers(spark: SparkSession, root: str, tolerance=config.
     return guardrail.suspect_numbers(published_verdicts(CloseSources(spark, root), tolerance))
 
 
+def commentary_figure_trace(spark: SparkSession, root: str, tolerance=config.FIGURE_TOLERANCE) -> DataFrame:
+    """For every figure in a commentary, the published number that supports it, and whether their units agree."""
+    sources = CloseSources(spark, root)
+    leaves = stage_table(guardrail.numeric_leaves(sources.payload_docs()), "published-numbers")
+    return guardrail.trace_figures(sources.commentary(), leaves, tolerance)
+
+
 def commentary_guardrail(spark: SparkSession, root: str, tolerance=config.FIGURE_TOLERANCE,
                          enforce: bool = False) -> DataFrame:
     """A verdict for every commentary document against the published payload of its period.

@@ -396,6 +396,57 @@ FROM actual a WHERE period LIKE '{config.DEFAULT_BUDGET_YEAR}%'
   AND NOT EXISTS (SELECT 1 FROM budget b WHERE b.period LIKE '{config.DEFAULT_BUDGET_YEAR}%'
                   AND b.cost_center = a.cost_center AND b.account = a.account)
 GROUP BY cost_center, account"""
+LEDGER_HIDDEN_COPIES_SQL = LEDGER + """SELECT k.line_id, k.other_line_ids, a.document_no, a.period, a.cost_center, a.account, a.pnl_group, a.amount,
+  CAST(COALESCE(a.amount * len(k.other_line_ids), 0) AS DECIMAL(38,2)) AS overstated
+FROM (SELECT min(c.line_id) AS line_id, list_sort(list(c.line_id))[2:] AS other_line_ids
+      FROM clean c JOIN parsed p USING (line_id)
+      WHERE p.posting_day IS NOT NULL AND (p.amount_vnd IS NULL OR p.amount IS NOT NULL)
+      GROUP BY c.document_no, c.posting_day, c.cost_center, c.account, c.amount, c.memo HAVING count(*) > 1) k
+JOIN actual a USING (line_id)"""
+UNASSIGNED_LINE_TRACING_SQL = LEDGER + """,
+witness AS (
+  SELECT document_no, regexp_extract(document_no, '(?s)^(.*)-', 1) AS series, cost_center FROM clean
+  WHERE cost_center <> 'UNASSIGNED' AND (cost_center = 'HQ' OR cost_center IN (SELECT store_code FROM store_master))
+),
+judged AS (
+  SELECT a.line_id, a.document_no, a.period, a.pnl_group, a.amount,
+    (SELECT CASE WHEN count(DISTINCT w.cost_center) = 1 THEN {'c': min(w.cost_center), 'b': 'document', 'n': count(*)} END
+     FROM witness w WHERE w.document_no = a.document_no) AS d,
+    (SELECT CASE WHEN count(DISTINCT w.cost_center) = 1 THEN {'c': min(w.cost_center), 'b': 'series', 'n': count(*)} END
+     FROM witness w WHERE w.document_no LIKE '%-%' AND a.document_no LIKE '%-%'
+       AND w.series = regexp_extract(a.document_no, '(?s)^(.*)-', 1)) AS s
+  FROM actual a WHERE a.cost_center = 'UNASSIGNED'
+)
+SELECT line_id, document_no, period, pnl_group, amount, COALESCE(d, s).c AS proposed_cost_center, COALESCE(d, s).b AS basis,
+  COALESCE(COALESCE(d, s).n, 0) AS witnesses FROM judged"""
+LIKE_FOR_LIKE_REVENUE_SQL = """WITH prior AS (
+  SELECT * REPLACE (printf('%04d', CAST(left(period, 4) AS INTEGER) + 1) || right(period, 3) AS period) FROM volume_price
+),
+matched AS (
+  SELECT COALESCE(n.period, p.period) AS period, COALESCE(n.store, p.store) AS store,
+    COALESCE(n.units, 0) AS units, COALESCE(p.units, 0) AS prior_units,
+    COALESCE(n.avg_price, 0) AS price, COALESCE(p.avg_price, 0) AS prior_price
+  FROM volume_price n FULL JOIN prior p ON n.period = p.period AND n.store = p.store AND n.category = p.category
+),
+parts AS (
+  SELECT m.period,
+    (SELECT sum(revenue) FROM prior WHERE period = m.period) AS prior_revenue,
+    (SELECT COALESCE(sum(revenue), 0) FROM volume_price n WHERE period = m.period
+       AND NOT EXISTS (SELECT 1 FROM prior p WHERE p.period = n.period AND p.store = n.store)) AS opened,
+    (SELECT -COALESCE(sum(revenue), 0) FROM prior p WHERE period = m.period
+       AND NOT EXISTS (SELECT 1 FROM volume_price n WHERE p.period = n.period AND p.store = n.store)) AS closed,
+    e.volume_effect, e.price_effect,
+    (SELECT sum(revenue) FROM volume_price WHERE period = m.period) AS revenue
+  FROM (SELECT period FROM volume_price INTERSECT SELECT period FROM prior) m
+  LEFT JOIN (SELECT period, sum((units - prior_units) * prior_price) AS volume_effect, sum((price - prior_price) * units) AS price_effect
+        FROM matched x WHERE EXISTS (SELECT 1 FROM prior p WHERE p.period = x.period AND p.store = x.store)
+          AND EXISTS (SELECT 1 FROM volume_price n WHERE n.period = x.period AND n.store = x.store)
+        GROUP BY period) e ON e.period = m.period
+)
+SELECT period, prior_revenue, opened, closed, volume_effect, price_effect,
+  revenue - prior_revenue - opened - closed - volume_effect - price_effect AS residual, revenue,
+  100.0::DOUBLE * ((revenue - opened) - (prior_revenue + closed)) / nullif(prior_revenue + closed, 0) AS comparable_growth_pct
+FROM parts"""
 PAYLOAD_NUMERIC_LEAVES_SQL = """SELECT d.period, t.fullkey AS path,
   CAST(CASE WHEN t.type = 'BOOLEAN' THEN CASE WHEN t.atom = 'true' THEN 1 ELSE 0 END
             ELSE TRY_CAST(t.atom AS DECIMAL(38,6)) END AS DECIMAL(38,6)) AS value
@@ -456,6 +507,9 @@ def oracle_queries() -> dict[str, str]:
         "close_variance_analysis": CLOSE_VARIANCE_ANALYSIS_SQL,
         "headline_kpi_labels": HEADLINE_KPI_LABELS_SQL,
         "close_quality_gate": CLOSE_QUALITY_GATE_SQL,
+        "ledger_hidden_copies": LEDGER_HIDDEN_COPIES_SQL,
+        "unassigned_line_tracing": UNASSIGNED_LINE_TRACING_SQL,
+        "like_for_like_revenue": LIKE_FOR_LIKE_REVENUE_SQL,
         "payload_numeric_leaves": PAYLOAD_NUMERIC_LEAVES_SQL,
         "payload_allowed_numbers": PAYLOAD_ALLOWED_NUMBERS_SQL,
         "late_postings_by_period": LATE_POSTINGS_BY_PERIOD_SQL,

@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closekit import config
-from closekit.functions.cleaning import normalize_account, normalize_cost_center
+from closekit.functions.cleaning import amount_unreadable, normalize_account, normalize_cost_center, parse_posting_date
 from closekit.operators import ledger as ledger_ops
-from closekit.operators import mapping
+from closekit.operators import mapping, tracing
 from closekit.operators.lookup import lookup_join
 from closekit.plans.model import CloseModel
+from closekit.plans.workspace import stage_table
 from closekit.sources.tables import CloseSources
 
 
@@ -84,6 +85,28 @@ def unassigned_cost_center_lines(spark: SparkSession, root: str) -> DataFrame:
     return signed.select("line_id", "document_no", "period", "account", "pnl_group", "amount", "memo")
 
 
+def unassigned_line_tracing(spark: SparkSession, root: str) -> DataFrame:
+    """Each line booked without a cost centre, with the one that other lines of its document or series point to."""
+    model = CloseModel.at(spark, root)
+    lines = ledger_ops.clean_ledger(ledger_ops.dedup_ledger(model.raw_ledger, ["document_no", *ledger_ops.FACT_COLUMNS]))
+    unassigned = mapping.apply_sign_convention(mapping.map_accounts(
+        lines.where(F.col("cost_center") == config.UNASSIGNED), model.lookup))
+    members = model.dim_costcenter.where(F.col("cost_center") != config.UNASSIGNED).select("cost_center")
+    witnesses = lines.join(members, "cost_center", "left_semi").select("document_no", "cost_center")
+    # Written once, as both documents and their series are looked up in it.
+    documents = stage_table(tracing.witness_documents(witnesses), "witness-documents")
+    return tracing.propose_cost_centers(unassigned.select("line_id", "document_no", "period", "pnl_group", "amount"), documents)
+
+
+def ledger_hidden_copies(spark: SparkSession, root: str) -> DataFrame:
+    """Lines booked twice that copy removal misses because only spelling or format differs; unreadable lines are left out."""
+    model = CloseModel.at(spark, root)
+    # A digest tells memos apart as well as their text does, and is shorter.
+    lines = ledger_ops.dedup_ledger(model.raw_ledger.withColumn("memo", F.sha2("memo", 256)))
+    readable = lines.where(~amount_unreadable("amount_vnd") & parse_posting_date("posting_date").isNotNull())
+    return tracing.hidden_copies(ledger_ops.clean_ledger(readable, strict=False), model.lookup)
+
+
 def actual_load_profile(spark: SparkSession, root: str) -> DataFrame:
     """Actual row count, distinct periods, accounts and cost centres, and the latest period.
 
@@ -137,14 +160,12 @@ def late_postings(lines: DataFrame, lookup: DataFrame, grace_days: int = 0) -> D
     amount those lines carry (revenue positive); last_extracted is the latest
     extract time among them.  Lines are cleaned and mapped as for the fact.
     """
-    from closekit.operators import mapping as mapping_ops
-    from closekit.functions.cleaning import parse_posting_date
     dated = lines.withColumn("_day", parse_posting_date("posting_date"))
     cutoff = F.date_add(F.last_day("_day"), grace_days + 1)
     # Lines without a readable date stay in and fail the strict cleaning.
     late = dated.where(F.coalesce(F.col("extracted_at") >= F.to_timestamp(cutoff), F.lit(True))).drop("_day")
     clean = ledger_ops.clean_ledger(late, strict=True, also=["extracted_at"])
-    signed = mapping_ops.apply_sign_convention(mapping_ops.map_accounts(clean, lookup))
+    signed = mapping.apply_sign_convention(mapping.map_accounts(clean, lookup))
     return signed.groupBy("period").agg(
         F.count(F.lit(1)).cast("bigint").alias("late_lines"),
         F.coalesce(F.sum("amount"), F.lit(0)).cast("decimal(38,2)").alias("late_amount"),

@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from closekit import config
 from closekit.functions.reporting import format_figure
-from closekit.operators import bridge, pivots, star, stores
+from closekit.operators import bridge, growth, pivots, star, stores
 from closekit.plans.model import CloseModel
 from closekit.plans.workspace import job_folder
+from closekit.sources.tables import CloseSources
 
 BRIDGE_COLUMNS = ["store", "period", "category", "units", "revenue", "avg_price", "budget_units", "budget_price",
                   "budget_revenue", "volume_effect", "price_effect"]
@@ -120,6 +121,11 @@ def revenue_bridge_by_category(spark: SparkSession, root: str) -> DataFrame:
     return bridge.bridge_by_category(CloseModel.at(spark, root).bridge_effects)
 
 
+def like_for_like_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Growth on the same month a year before: opened and closed stores, volume and price in the others."""
+    return growth.like_for_like(CloseSources(spark, root).volume_price())
+
+
 def pnl_year_to_date(spark: SparkSession, root: str) -> DataFrame:
     """Month and year-to-date figures of every period and P&L group, beside the same month a year earlier."""
     return pivots.year_to_date(CloseModel.at(spark, root).fact)

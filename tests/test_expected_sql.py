@@ -62,6 +62,9 @@ JOBS = {
     "late_postings_by_period": ledger.late_postings_by_period,
     "revenue_tie_out_all_periods": quality.revenue_tie_out_all_periods,
     "budget_missing_pairs": quality.budget_missing_pairs,
+    "ledger_hidden_copies": ledger.ledger_hidden_copies,
+    "unassigned_line_tracing": ledger.unassigned_line_tracing,
+    "like_for_like_revenue": reporting.like_for_like_revenue,
 }
 
 # The stream is checked against the batch rows in test_streaming.py.
