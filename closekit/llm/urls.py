@@ -1,4 +1,4 @@
-"""URL filters: ordered host and path rules, and for all other URLs a Bloom filter cascade over listed hosts.
+"""URL filters: ordered host and path rules, and for all other URLs a Bloom filter cascade over listed hosts or addresses.
 
 The first filter holds the listed keys.  The keys of the tables that pass it by chance are known in advance, so
 the second filter holds them; listed keys that pass the second by chance go to the third, and so on until no
@@ -8,6 +8,8 @@ over every key that is looked up, its answers are exact, and no URL is joined or
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,10 +22,14 @@ RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block"
 # A host is put on the list when a part of its name between dots or hyphens is one of these words.
 LISTED_WORDS = ("adult", "bets", "casino", "pills")
 
+# A page is garbled when more than this share of its characters are among these signs; prose and markup hold few of them.
+GARBLED_SIGNS = "#$%*"
+GARBLED_SHARE = 0.05
+
 HASHES = 4
 BITS_PER_KEY = 8
 
-# Listed keys up to which the filters are sent to every task, about 2 bytes each; longer lists are joined.
+# Listed keys in one cascade, about 2 bytes each in every task; longer lists get several, each for its share of the keys.
 MAX_LISTED = 50_000_000
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -96,24 +102,29 @@ def is_listed(key: Column, levels: list[tuple[int, DataFrame]]) -> Column:
 
 
 def judge_urls(pages: DataFrame, listed: DataFrame, url: str = "url", rules: dict[str, str] = RULES,
-               max_listed: int = MAX_LISTED) -> DataFrame:
+               max_listed: int = MAX_LISTED, by_address: bool = False) -> DataFrame:
     """Allow or block every URL: by its longest fitting rule, else block it if its host is among the listed keys.
 
+    With by_address=True the listed keys are addresses, a host followed by a path, instead of hosts.
+
     Returns (row, host, path, rule, verdict); row holds all columns of pages, so no name can clash.  Null and
     malformed URLs have an empty host and path, fit no rule and are looked up like any other.  Nulls and
     repeats in listed do no harm.
     """
     host, path = host_and_path(url)
-    parts = pages.select(F.struct("*").alias("row"), host.alias("host"), path.alias("path"))
+    parts = pages.select(F.struct("*").alias("row"), host.alias("host"), path.alias("path"),
+                         (F.concat(host, path) if by_address else host).alias("key"))
     names = listed.select(F.col(listed.columns[0]).alias("key")).where("key is not null").distinct()
     names = stage_table(names.withColumn("listed", F.lit(True)), "url-list")
-    if names.count() <= max_listed:
-        keys = parts.groupBy(F.col("host").alias("key")).agg(F.lit(False).alias("listed")).unionByName(names)
-        keys = stage_table(keys.groupBy("key").agg(F.max("listed").alias("listed")), "url-keys")
-        block = is_listed(F.col("host"), bloom_cascade(keys))
-    else:
-        parts = parts.join(names.withColumnRenamed("key", "host"), "host", "left")
-        block = F.coalesce("listed", F.lit(False))
+    shares = 1 + names.count() // max(1, max_listed)
+    keys = parts.groupBy("key").agg(F.lit(False).alias("listed")).unionByName(names)
+    keys = stage_table(keys.groupBy("key").agg(F.max("listed").alias("listed")), "url-keys")
+
+    share_of = F.pmod(F.xxhash64("key", F.lit("share")), F.lit(shares))
+    judged = [parts.where(share_of == share).withColumn(
+        "block", is_listed(F.col("key"), bloom_cascade(keys.where(share_of == share)))) for share in range(shares)]
+    parts = reduce(DataFrame.unionByName, judged)
+    block = F.col("block")
     rule = matching_rule(F.col("host"), F.col("path"), rules)
     verdict = F.when(block, "block").otherwise("allow")
     for value in set(rules.values()):
@@ -127,7 +138,21 @@ def hosts_with_words(pages: DataFrame, url: str = "url", words: tuple[str, ...]
     return pages.select(host.alias("host")).where(F.arrays_overlap(F.split("host", "[.-]"), F.array(*map(F.lit, words)))).distinct()
 
 
+def unwanted_addresses(pages: DataFrame, url: str = "url", html: str = "html", words: tuple[str, ...] = LISTED_WORDS,
+                       share: float = GARBLED_SHARE) -> DataFrame:
+    """The distinct addresses of pages that are garbled, or whose host has one of words in its name.
+
+    Null and empty pages are not garbled.
+    """
+    host, path = host_and_path(url)
+    signs = F.length(html) - F.length(F.translate(html, GARBLED_SIGNS, ""))
+    named = F.arrays_overlap(F.split(host, "[.-]"), F.array(*map(F.lit, words)))
+    return pages.where(named | F.coalesce(signs > share * F.length(html), F.lit(False))).select(
+        F.concat(host, path).alias("address")).distinct()
+
+
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Host, path, rule and verdict of every page of the folder."""
-    pages = read_table(spark, folder, "pages").select("page_id", "url")
-    return judge_urls(pages, hosts_with_words(pages)).select("row.page_id", "host", "path", "rule", "verdict")
+    """Host, path, rule and verdict of every page of the folder; pages without a rule are blocked if garbled or badly named."""
+    pages = read_table(spark, folder, "pages")
+    return judge_urls(pages.select("page_id", "url"), unwanted_addresses(pages), by_address=True).select(
+        "row.page_id", "host", "path", "rule", "verdict")

@@ -9,6 +9,7 @@ each round.  Only places on the chain are records; pieces between them are put b
 from __future__ import annotations
 
 import os
+from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -19,6 +20,9 @@ from closekit.sources.tables import read_table
 MAGIC = "WARC/1.0\r\n"
 GAP = "\r\n\r\n"
 
+# Tells readers that a revisit's payload has the digest of the record it refers to.
+SAME_PAYLOAD = "http://netpreserve.org/warc/1.0/revisit/identical-payload-digest"
+
 # Payloads of at least this many bytes are stored once.
 MIN_SHARED_BYTES = 0
 
@@ -34,8 +38,8 @@ def base32_sha1(data: Column) -> Column:
 
 
 def write_archives(pages: DataFrame, folder: str, page_id: str = "page_id", url: str = "url", html: str = "html",
-                   min_shared_bytes: int = MIN_SHARED_BYTES) -> None:
-    """Write one record per page below folder, as compressed archive files.
+                   min_shared_bytes: int = MIN_SHARED_BYTES, captured: datetime | None = None) -> None:
+    """Write one record per page below folder, as compressed archive files dated captured, by default now.
 
     Of pages with equal payloads the one with the smallest id is a response and the others revisit it.  A null
     page has an empty payload; a page without an id is never the one revisited unless its whole group has none.
@@ -51,11 +55,12 @@ def write_archives(pages: DataFrame, folder: str, page_id: str = "page_id", url:
     again = F.col("first").isNotNull() & ~F.col("id").eqNullSafe(F.col("first"))
     http = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "), "size", F.lit(GAP))
     block = F.when(again, http).otherwise(F.concat(http, "payload"))
+    date = (captured or datetime.now(timezone.utc)).astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     record = F.concat(
-        F.lit(MAGIC + "WARC-Type: "), F.when(again, "revisit").otherwise("response"),
+        F.lit(f"{MAGIC}WARC-Date: {date}\r\nWARC-Type: "), F.when(again, "revisit").otherwise("response"),
         F.lit("\r\nWARC-Record-ID: <urn:page:"), F.coalesce(F.col("id").cast("string"), F.lit("")),
         F.lit(">\r\nWARC-Target-URI: "), "url", F.lit("\r\nWARC-Payload-Digest: sha1:"), "digest",
-        F.when(again, F.concat(F.lit("\r\nWARC-Refers-To: <urn:page:"), F.col("first").cast("string"), F.lit(">"))).otherwise(""),
+        F.when(again, F.concat(F.lit(f"\r\nWARC-Profile: {SAME_PAYLOAD}\r\nWARC-Refers-To: <urn:page:"), F.col("first").cast("string"), F.lit(">"))).otherwise(""),
         F.lit("\r\nContent-Type: application/http; msgtype=response\r\nContent-Length: "), F.octet_length(block), F.lit(GAP), block)
     (rows.select(record.alias("value")).write.option("lineSep", GAP).option("compression", "gzip")
      .option("maxRecordsPerFile", RECORDS_PER_FILE).text(folder))

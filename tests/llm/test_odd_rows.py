@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -78,3 +80,23 @@ def test_archives_keep_odd_pages(spark, scratch):
     assert {i: bytes(r.payload).decode() for i, r in found.items() if r.record_type == "response"} == {
         1: "plain", 2: inner, 3: "", 5: "WARC/1.0\r\n", 6: "é\r\n\r\nü"}
     assert {i: (r.refers_to, r.payload_bytes) for i, r in found.items() if r.record_type == "revisit"} == {4: ("3", 0), 7: ("1", 5)}
+
+
+def test_archives_of_an_empty_table_repeated_rows_and_clashing_names(spark, scratch):
+    schema = "page_id bigint, url string, html string, id string, digest string, size string, first string"
+    clash = ["clash"] * 4
+    for name, pages in (("none", []), ("twice", [(1, "u", "x", *clash), (1, "u", "x", *clash), (2, "u", "y", *clash)])):
+        warc.write_archives(spark.createDataFrame(pages, schema), f"{scratch}/archive-{name}")
+        found = warc.read_archives(spark, f"{scratch}/archive-{name}").collect()
+        assert sorted((r.id, r.record_type) for r in found) == [(str(p[0]), "response") for p in pages]
+
+
+def test_records_have_the_mandatory_headers(spark, scratch):
+    pages = spark.createDataFrame([(1, "u", "same"), (2, "u", "same")], "page_id bigint, url string, html string")
+    warc.write_archives(pages, f"{scratch}/archive-headers", captured=datetime(2026, 1, 2, 3, tzinfo=timezone.utc))
+    records = [r.value for r in spark.read.option("lineSep", warc.MAGIC).text(f"{scratch}/archive-headers").collect() if r.value]
+    assert len(records) == 2
+    for record in records:
+        headers = dict(line.split(": ", 1) for line in record.split("\r\n\r\n")[0].split("\r\n"))
+        assert {"WARC-Type", "WARC-Record-ID", "Content-Length"} <= headers.keys() and headers["WARC-Date"] == "2026-01-02T03:00:00Z"
+        assert ("WARC-Profile" in headers) == ("WARC-Refers-To" in headers) == (headers["WARC-Type"] == "revisit")
